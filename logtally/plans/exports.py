@@ -133,3 +133,10 @@ def run_coalesce_table(spark: SparkSession, tables: str, n: int = 7) -> DataFram
 def run_partition_profile(spark: SparkSession, tables: str, min_partitions: int = 3) -> DataFrame:
     lines = layout.with_min_partitions(read_table(spark, tables, "text_lines"), min_partitions)
     return layout.partition_profile(lines)
+
+
+# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+
+RAW_LOG_ROWS_SQL = "SELECT log_file, line_no, line, landed_at FROM query_log"
+
+TEXT_LINE_ROWS_SQL = "SELECT path, line_no, line FROM text_lines"

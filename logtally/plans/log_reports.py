@@ -319,10 +319,11 @@ def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
     buckets through a running total over the small per-bucket summary.
     """
     t = click_seconds(clicks)
-    rows = clicks.select("user_id", "query", t.alias("t")).withColumn(
+    rows = clicks.select("user_id", "query", "log_file", "line_no", t.alias("t")).withColumn(
         "bucket", F.floor(F.col("t") / bucket_seconds)
     )
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
+    # A total order: clicks in the same second keep one order in every window.
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t", "log_file", "line_no")
     rows = rows.withColumn("prev_t", F.lag("t").over(in_bucket)).withColumn(
         "idx", F.row_number().over(in_bucket)
     )
@@ -486,3 +487,109 @@ def run_approx_daily_users(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_approx_query_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return approx_query_length_quantiles(clicks_of(spark, tables))
+
+
+# --- Reference SQL (DuckDB), used to test the reports above -------------------------
+
+PARSE_ERROR_SUMMARY_SQL = sl.PARSED_LOG_CTE + """
+SELECT log_day, reason, count(*) AS n FROM parsed WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_LOG_VOLUME_SQL = sl.PARSED_LOG_CTE + """
+SELECT log_day, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+       count(DISTINCT CASE WHEN reason IS NULL THEN f[2] END) AS users,
+       count(DISTINCT log_file) AS files, max(landed_at) AS last_landed
+FROM parsed GROUP BY log_day
+"""
+
+DUPLICATE_LINE_SUMMARY_SQL = r"""
+WITH rows AS (
+    SELECT q.log_file, q.line_no, q.line,
+           CAST(regexp_extract(q.log_file, '(?:^|/)(\d{4}-\d{2}-\d{2})/', 1) AS DATE) AS log_day,
+           p.line AS prev_line
+    FROM query_log q LEFT JOIN query_log p
+      ON p.log_file = q.log_file AND p.line_no = q.line_no - 1
+)
+SELECT log_day, count(*) AS lines, count(DISTINCT line) AS distinct_lines,
+       count(*) FILTER (WHERE line = prev_line) AS repeats
+FROM rows GROUP BY log_day
+"""
+
+LATE_FILES_SQL = r"""
+WITH files AS (
+    SELECT log_file, max(landed_at) AS landed_at, count(*) AS lines,
+           CAST(regexp_extract(log_file, '(?:^|/)(\d{4}-\d{2}-\d{2})/', 1) AS DATE) AS log_day
+    FROM query_log GROUP BY log_file
+)
+SELECT log_file, log_day, landed_at,
+       (epoch_us(landed_at) - (CAST(log_day - DATE '1970-01-01' AS BIGINT) + 1) * 86400000000) / 3600000000.0
+           AS delay_hours,
+       lines
+FROM files
+WHERE (epoch_us(landed_at) - (CAST(log_day - DATE '1970-01-01' AS BIGINT) + 1) * 86400000000) / 3600000000.0 > 24
+"""
+
+HOT_QUERIES_SQL = sl.PARSED_LOG_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, query_text) AS INTEGER) AS rank, query_text, n, users
+FROM (SELECT replace(replace(query, '[', ''), ']', '') AS query_text, count(*) AS n,
+             count(DISTINCT user_id) AS users
+      FROM clicks GROUP BY 1)
+ORDER BY n DESC, query_text LIMIT 20
+"""
+
+HEAVY_USERS_SQL = sl.PARSED_LOG_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, user_id) AS INTEGER) AS rank, user_id, lines,
+       lines / (SELECT count(*) FROM clicks) AS share
+FROM (SELECT user_id, count(*) AS lines FROM clicks GROUP BY 1)
+ORDER BY lines DESC, user_id LIMIT 10
+"""
+
+TOP_CLICK_HOSTS_SQL = sl.PARSED_LOG_CTE + r"""
+SELECT CAST(row_number() OVER (ORDER BY clicks DESC, host) AS INTEGER) AS rank, host, clicks, users
+FROM (
+    SELECT translate(regexp_extract(regexp_replace(click_url, '^[A-Za-z][A-Za-z0-9+.\-]*://', ''), '^([^/?#:]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           count(*) AS clicks, count(DISTINCT user_id) AS users
+    FROM clicks GROUP BY 1)
+ORDER BY clicks DESC, host LIMIT 20
+"""
+
+RESULT_RANK_CLICKS_SQL = sl.PARSED_LOG_CTE + """
+SELECT result_rank, count(*) AS clicks, count(*) / (SELECT count(*) FROM clicks) AS share,
+       count(*) FILTER (WHERE click_rank = 1) AS first_clicks
+FROM clicks GROUP BY result_rank
+"""
+
+QUERY_URL_CLICKS_SQL = sl.PARSED_LOG_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY clicks DESC, query_text, click_url) AS INTEGER) AS rank,
+       query_text, click_url, clicks
+FROM (SELECT replace(replace(query, '[', ''), ']', '') AS query_text, click_url, count(*) AS clicks
+      FROM clicks GROUP BY 1, 2)
+ORDER BY clicks DESC, query_text, click_url LIMIT 20
+"""
+
+USER_CLICK_RANK_LISTS_SQL = sl.PARSED_LOG_CTE + """
+SELECT user_id, list(click_rank ORDER BY click_rank) AS click_ranks, CAST(sum(click_rank) AS BIGINT) AS total,
+       count(*) AS n
+FROM clicks GROUP BY user_id
+"""
+
+USER_SESSIONS_SQL = sl.PARSED_LOG_CTE + """
+, timed AS (
+    SELECT user_id, query,
+           CAST(log_day - DATE '1970-01-01' AS BIGINT) * 86400
+             + CAST(substr(query_time, 1, 2) AS BIGINT) * 3600
+             + CAST(substr(query_time, 4, 2) AS BIGINT) * 60
+             + CAST(substr(query_time, 7, 2) AS BIGINT) AS t
+    FROM clicks
+), flagged AS (
+    SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY user_id ORDER BY t) <= 1800 THEN 0 ELSE 1 END AS starts
+    FROM timed
+), numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session
+    FROM flagged
+)
+SELECT user_id, make_timestamp(min(t) * 1000000) AS session_start, make_timestamp(max(t) * 1000000) AS session_end,
+       count(*) AS clicks, count(DISTINCT query) AS queries
+FROM numbered GROUP BY user_id, session
+"""

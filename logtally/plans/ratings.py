@@ -207,3 +207,57 @@ def run_current_ratings(spark: SparkSession, tables: str, store: str | None = No
 
 def run_top_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
     return top_rated_movies(_ratings(spark, tables))
+
+
+# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+
+RATINGS_SUM_SQL = "SELECT CAST(coalesce(sum(rating), 0.0) AS DOUBLE) AS total FROM movie_ratings"
+
+LATEST_RATING_TIME_SQL = "SELECT max(epoch_seconds) AS latest FROM movie_ratings"
+
+RATING_ROWS_SQL = "SELECT count(*) AS rows FROM movie_ratings"
+
+RATINGS_MEAN_SQL = """
+SELECT count(*) AS n, CAST(coalesce(sum(rating), 0.0) AS DOUBLE) AS total,
+       CASE WHEN count(*) > 0 THEN sum(rating) / count(*) END AS mean
+FROM movie_ratings
+"""
+
+USER_MOVIE_LISTS_SQL = """
+SELECT user_id, list(movie_id ORDER BY movie_id) AS movie_ids, count(*) AS n
+FROM movie_ratings GROUP BY user_id
+"""
+
+MOVIE_RATING_SUMS_SQL = """
+SELECT movie_id, count(*) AS ratings, CAST(sum(rating) AS DOUBLE) AS rating_sum
+FROM movie_ratings GROUP BY movie_id
+"""
+
+MOVIE_RATING_STATS_SQL = """
+SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating, min(rating) AS min_rating,
+       max(rating) AS max_rating
+FROM movie_ratings GROUP BY movie_id
+"""
+
+RATING_HISTOGRAM_SQL = """
+SELECT rating, count(*) AS rows, count(*) / (SELECT count(*) FROM movie_ratings) AS share
+FROM movie_ratings GROUP BY rating
+"""
+
+CURRENT_RATINGS_SQL = """
+SELECT user_id, movie_id, arg_max(rating, (epoch_seconds, rating)) AS rating, max(epoch_seconds) AS epoch_seconds
+FROM movie_ratings GROUP BY user_id, movie_id
+"""
+
+TOP_RATED_MOVIES_SQL = """
+WITH current AS (
+    SELECT user_id, movie_id, arg_max(rating, (epoch_seconds, rating)) AS rating
+    FROM movie_ratings GROUP BY user_id, movie_id
+), per_movie AS (
+    SELECT movie_id, avg(rating) AS mean_rating, count(*) AS raters FROM current GROUP BY movie_id
+)
+SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC, raters DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, mean_rating, raters
+FROM per_movie WHERE raters >= 50
+ORDER BY mean_rating DESC, raters DESC, movie_id LIMIT 20
+"""

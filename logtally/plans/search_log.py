@@ -189,3 +189,62 @@ def run_busiest_minutes(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_normalize_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return seg.normalize_dictionary(read_table(spark, tables, "term_dictionary"))
+
+
+# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+# The raw tables are views under their own names. PARSED_LOG_CTE defines
+# ``parsed`` (every line with its fields and rejection reason) and ``clicks``
+# (the valid lines), for the statements below and in other modules.
+
+PARSED_LOG_CTE = r"""
+WITH split AS (
+    SELECT log_file, line_no, line, landed_at,
+           CAST(NULLIF(regexp_extract(log_file, '(?:^|/)(\d{4}-\d{2}-\d{2})/', 1), '') AS DATE) AS log_day,
+           regexp_split_to_array(
+               regexp_replace(line, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'),
+               '[ \t\n\x0B\f\r]+') AS f
+    FROM query_log
+), parsed AS (
+    SELECT *,
+        CASE
+            WHEN regexp_full_match(line,
+                '[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*')
+                THEN 'blank'
+            WHEN len(f) < 6 THEN 'too_few_fields'
+            WHEN NOT regexp_full_match(f[1], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN 'bad_time'
+            WHEN NOT (regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+                  AND regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL)
+                THEN 'bad_rank'
+        END AS reason
+    FROM split
+), clicks AS (
+    SELECT log_file, line_no, log_day, f[1] AS query_time, f[2] AS user_id, f[3] AS query,
+           CAST(f[4] AS INTEGER) AS result_rank, CAST(f[5] AS INTEGER) AS click_rank,
+           f[6] AS click_url, landed_at
+    FROM parsed WHERE reason IS NULL
+)
+"""
+
+CLICKS_SQL = PARSED_LOG_CTE + """
+SELECT log_file, line_no, log_day, query_time, user_id, query, result_rank, click_rank, click_url
+FROM clicks
+"""
+
+BUSIEST_MINUTES_SQL = PARSED_LOG_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, minute) AS INTEGER) AS rank, minute, n
+FROM (SELECT substr(query_time, 1, 5) AS minute, count(*) AS n FROM clicks GROUP BY 1)
+ORDER BY n DESC, minute
+LIMIT 10
+"""
+
+NORMALIZED_DICTIONARY_SQL = r"""
+WITH cleaned AS (
+    SELECT regexp_replace(term,
+        '^[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+        '', 'g') AS term, freq
+    FROM term_dictionary
+)
+SELECT term, CAST(length(term) AS INTEGER) AS n_chars, count(*) AS entries, max(freq) AS freq
+FROM cleaned WHERE regexp_matches(term, '\p{Han}')
+GROUP BY term
+"""

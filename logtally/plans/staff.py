@@ -75,3 +75,34 @@ def run_department_headcount(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_unassigned_employees(spark: SparkSession, tables: str) -> DataFrame:
     return unassigned_employees(*_load(spark, tables))
+
+
+# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+
+EMPLOYEES_INNER_JOIN_SQL = """
+SELECT e.emp_id, e.dept_id, e.name, d.dept_name
+FROM employees e JOIN departments d ON e.dept_id = d.dept_id
+"""
+
+EMPLOYEES_LEFT_JOIN_SQL = """
+SELECT e.emp_id, e.dept_id, e.name, d.dept_name
+FROM employees e LEFT JOIN departments d ON e.dept_id = d.dept_id
+"""
+
+EMPLOYEES_RIGHT_JOIN_SQL = """
+SELECT e.emp_id, d.dept_id, e.name, d.dept_name
+FROM employees e RIGHT JOIN departments d ON e.dept_id = d.dept_id
+"""
+
+DEPARTMENT_HEADCOUNT_SQL = """
+SELECT d.dept_id, d.dept_name, count(DISTINCT e.emp_id) AS employees
+FROM departments d LEFT JOIN employees e ON e.dept_id = d.dept_id
+GROUP BY d.dept_id, d.dept_name
+"""
+
+UNASSIGNED_EMPLOYEES_SQL = """
+SELECT DISTINCT e.emp_id, e.dept_id, e.name,
+       CASE WHEN e.dept_id IS NULL THEN 'no_department' ELSE 'unknown_department' END AS reason
+FROM employees e
+WHERE e.dept_id IS NULL OR e.dept_id NOT IN (SELECT dept_id FROM departments)
+"""

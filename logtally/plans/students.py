@@ -78,3 +78,26 @@ def run_dedupe_student_arrivals(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_student_id_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return id_gaps(read_table(spark, tables, "students"))
+
+
+# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+
+STUDENT_AGE_STATS_SQL = """
+SELECT count(*) AS students, count(age) AS with_age, CAST(coalesce(sum(age), 0) AS BIGINT) AS age_sum,
+       min(age) AS age_min, max(age) AS age_max, sum(age) / count(age) AS age_mean
+FROM students
+"""
+
+STUDENTS_PER_AGE_SQL = "SELECT age, count(*) AS students FROM students GROUP BY age"
+
+DEDUPED_ARRIVALS_SQL = """
+SELECT arrival_id, any_value(name) AS name, any_value(age) AS age, any_value(received_at) AS received_at,
+       count(*) AS copies
+FROM student_arrivals GROUP BY arrival_id
+"""
+
+STUDENT_ID_GAPS_SQL = """
+SELECT id + 1 AS gap_from, next_id - 1 AS gap_to, next_id - id - 1 AS missing
+FROM (SELECT id, lead(id) OVER (ORDER BY id) AS next_id FROM students)
+WHERE next_id - id > 1
+"""

@@ -175,3 +175,73 @@ def run_whole_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_symbol_tally_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return symbol_tally_word_count(read_table(spark, tables, "text_lines"))
+
+
+# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+# text_lines is a view under its own name. Java white space, for the blank test:
+# tab, LF, VT, FF, CR, U+001C-U+001F and the Unicode space, line and paragraph
+# separators other than the no-break spaces U+00A0, U+2007 and U+202F.
+
+NON_BLANK_LINES_SQL = r"""
+SELECT path, line_no, line FROM text_lines
+WHERE regexp_matches(line, '[^\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+"""
+
+WORDS_CTE = r"""
+WITH kept AS (
+    SELECT path, line_no, line FROM text_lines
+    WHERE regexp_matches(line, '[^\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+), words AS (
+    SELECT path, line_no, unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM kept
+)
+"""
+
+WORD_COUNT_SQL = WORDS_CTE + "SELECT word, count(*) AS n FROM words GROUP BY word"
+
+SWAPPED_WORD_COUNT_SQL = WORDS_CTE + "SELECT count(*) AS n, word FROM words GROUP BY word"
+
+WORD_DOCUMENT_FREQUENCY_SQL = WORDS_CTE + """
+SELECT word, count(DISTINCT path) AS files, count(*) AS n FROM words GROUP BY word
+"""
+
+TOP_WORDS_SQL = WORDS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM (SELECT word, count(*) AS n FROM words GROUP BY word)
+ORDER BY n DESC, word LIMIT 3
+"""
+
+TOP_WORDS_PER_FILE_SQL = WORDS_CTE + """
+SELECT path, rank, word, n FROM (
+    SELECT path, word, n,
+           CAST(row_number() OVER (PARTITION BY path ORDER BY n DESC, word) AS INTEGER) AS rank
+    FROM (SELECT path, word, count(*) AS n FROM words GROUP BY path, word))
+WHERE rank <= 3
+"""
+
+LINE_TOKENS_SQL = r"""
+WITH kept AS (
+    SELECT path, line_no, string_split(rtrim(line, ' '), ' ') AS pieces FROM text_lines
+    WHERE regexp_matches(line, '[^\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+)
+SELECT path, line_no, CAST(i - 1 AS INTEGER) AS pos, pieces[i] AS token
+FROM kept, range(1, len(pieces) + 1) AS r(i)
+"""
+
+WHOLE_FILES_SQL = """
+SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS content, count(*) AS n_lines
+FROM text_lines GROUP BY path
+"""
+
+SYMBOL_TALLY_WORD_COUNT_SQL = r"""
+WITH kept AS (
+    SELECT line FROM text_lines
+    WHERE regexp_matches(line, '[^\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+), tokens AS (
+    SELECT unnest(regexp_split_to_array(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]+')) AS token
+    FROM kept
+)
+SELECT 'word' AS kind, token AS word, count(*) AS n FROM tokens
+WHERE token NOT IN (',', '.', '!', '#', '$', '%') GROUP BY token
+UNION ALL
+SELECT 'symbols', NULL, count(*) FROM tokens WHERE token IN (',', '.', '!', '#', '$', '%')
+"""
