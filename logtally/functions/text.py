@@ -55,21 +55,27 @@ def split_on_space(c: Column | str) -> Column:
 def split_on_whitespace(c: Column | str) -> Column:
     """Split at runs of ASCII white space, dropping trailing empty pieces.
 
-    A line that starts with white space yields a leading empty piece.
+    A line that starts with white space yields a leading empty piece. Empty
+    text gives ``[""]`` and text made only of such white space gives ``[]``.
+    The pieces are extracted with one cached regex rather than ``split``,
+    whose pattern Java compiles again for every row.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, ASCII_WS + r"+\z", "")
+    pieces = F.regexp_extract_all(c, F.lit(NON_WS_RUN), 0)
     return (
         F.when(c == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, ASCII_WS + "+"))
+        .when(c.rlike(r"\A" + ASCII_WS) & (F.size(pieces) > 0), F.concat(F.array(F.lit("")), pieces))
+        .otherwise(pieces)
     )
 
 
+# A run of characters other than ASCII white space: one field of a record.
+NON_WS_RUN = r"[^ \t\n\x0B\f\r]+"
+
+
 def split_fields(c: Column | str) -> Column:
     """Split a record at runs of ASCII white space, ignoring it at either end."""
-    trimmed = F.regexp_replace(_col(c), r"\A" + ASCII_WS + r"+|" + ASCII_WS + r"+\z", "")
-    return F.split(trimmed, ASCII_WS + "+")
+    return F.regexp_extract_all(_col(c), F.lit(NON_WS_RUN), 0)
 
 
 def typed_field(fields: Column, index: int, dtype: str = "string") -> Column:
@@ -96,7 +102,7 @@ def hour_of_day(c: Column | str) -> Column:
 def day_in_path(c: Column | str) -> Column:
     """The ``YYYY-MM-DD`` folder of a path such as ``querylog/2026-11-01/a.log``."""
     day = F.regexp_extract(_col(c), r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1)
-    return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
+    return day.try_cast("date")
 
 
 def is_clock_time(c: Column | str) -> Column:
@@ -104,10 +110,31 @@ def is_clock_time(c: Column | str) -> Column:
     return _col(c).rlike(r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
 
 
+def _at_most(bound: str) -> str:
+    """Regex for digit strings of len(bound) digits, no leading zero, at most ``bound``."""
+    alts = []
+    for i, digit in enumerate(bound):
+        low = "1" if i == 0 else "0"
+        high = int(digit) - 1
+        if high >= int(low):
+            rest = len(bound) - i - 1
+            tail = f"[0-9]{{{rest}}}" if rest else ""
+            alts.append(bound[:i] + f"[{low}-{high}]" + tail)
+    alts.append(bound)
+    return "|".join(alts)
+
+
+def int32_pattern() -> str:
+    """Regex for an optionally signed decimal integer in the 32-bit range."""
+    shorter = "0|[1-9][0-9]{0,8}"
+    positive = f"\\+?0*(?:{shorter}|{_at_most(str(2**31 - 1))})"
+    negative = f"-0*(?:{shorter}|{_at_most(str(2**31))})"
+    return f"(?:{positive}|{negative})"
+
+
 def is_int32(c: Column | str) -> Column:
     """True for an optionally signed run of decimal digits in the 32-bit range."""
-    c = _col(c)
-    return c.rlike(r"^[+-]?[0-9]+\z") & c.try_cast("int").isNotNull()
+    return _col(c).rlike(r"\A" + int32_pattern() + r"\z")
 
 
 def seconds_of_day(c: Column | str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions import segment as seg
 from logtally.functions import text as tx
+from logtally.operators import layout
 from logtally.operators.ranking import top_k
 from logtally.sources.tables import read_table
 
@@ -84,16 +85,41 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def _valid_line_pattern() -> str:
+    ws = tx.ASCII_WS
+    field = r"[^ \t\n\x0B\f\r]+"
+    clock = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    number = tx.int32_pattern()
+    return (
+        rf"\A{ws}*{clock}{ws}+{field}{ws}+{field}{ws}+{number}{ws}+{number}{ws}+[^ \t\n\x0B\f\r]"
+    )
+
+
+# One regex deciding validity in a single pass over the raw line: at least six
+# fields, field 1 a clock time, fields 4 and 5 32-bit integers.
+VALID_LINE_PATTERN = _valid_line_pattern()
+
+
+def is_valid_line(c: Column | str = "line") -> Column:
+    """True for a valid raw line; the same rule as a NULL ``reason`` in parse_lines.
+
+    Filters are pushed below projections with their column definitions inlined,
+    so a filter on a parsed field would split the line again for every field it
+    mentions. This test reads the raw line once instead.
+    """
+    return F.coalesce((F.col(c) if isinstance(c, str) else c).rlike(VALID_LINE_PATTERN), F.lit(False))
+
+
 def valid_clicks(raw: DataFrame) -> DataFrame:
     """The typed click table: one row per valid line."""
-    return parse_lines(raw).where(F.col("reason").isNull()).select(*CLICK_COLUMNS)
+    kept = raw.where(is_valid_line("line"))
+    return parse_lines(kept).select(*CLICK_COLUMNS)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Invalid lines, unchanged, with file, line number, log day and reason."""
     return (
-        parse_lines(raw)
-        .where(F.col("reason").isNotNull())
+        parse_lines(raw.where(~is_valid_line("line")))
         .select("log_file", "line_no", "log_day", "line", "reason")
     )
 
@@ -162,7 +188,7 @@ def busiest_minutes(clicks: DataFrame, k: int = 10) -> DataFrame:
 
 def load(spark: SparkSession, tables: str) -> tuple[DataFrame, str]:
     """The raw click log and the compiled dictionary pattern from a table folder."""
-    raw = read_table(spark, tables, "query_log")
+    raw = layout.spread(read_table(spark, tables, "query_log"))
     pattern = seg.dictionary_pattern(read_table(spark, tables, "term_dictionary"))
     return raw, pattern
 
@@ -183,7 +209,7 @@ def run_hot_user_terms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_busiest_minutes(spark: SparkSession, tables: str) -> DataFrame:
-    raw = read_table(spark, tables, "query_log")
+    raw = layout.spread(read_table(spark, tables, "query_log"))
     return busiest_minutes(valid_clicks(raw))
 
 
