@@ -238,10 +238,25 @@ def unknown_terms(all_terms: DataFrame, words: DataFrame) -> DataFrame:
     return count_with_users(unknown, ["term"])
 
 
-def approx_users_per_term(terms: DataFrame, rsd: float = 0.01) -> DataFrame:
+# log2 of the HyperLogLog sketch size: a relative standard error near 0.8%.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(c: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct count of a column from a mergeable HyperLogLog sketch.
+
+    Small sets stay in the sketch's exact coupon lists, so groups with few
+    distinct values are counted without the collisions a plain register array
+    would show; large sets are estimated with a relative error near
+    1.04 / sqrt(2**lg_k). Sketches merge across tasks, so only sketches shuffle.
+    """
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))).cast("long")
+
+
+def approx_users_per_term(terms: DataFrame) -> DataFrame:
     """Exact occurrences and an estimate of distinct users of every term."""
     return terms.groupBy("term").agg(
-        _count().alias("n"), F.approx_count_distinct("user_id", rsd).alias("users_estimate")
+        _count().alias("n"), distinct_estimate("user_id").alias("users_estimate")
     )
 
 
@@ -366,11 +381,9 @@ def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
 # --- Approximate statistics ----------------------------------------------------------
 
 
-def approx_daily_users(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """An estimate of distinct users per log day (HyperLogLog++)."""
-    return clicks.groupBy("log_day").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_estimate")
-    )
+def approx_daily_users(clicks: DataFrame) -> DataFrame:
+    """An estimate of distinct users per log day, from mergeable sketches."""
+    return clicks.groupBy("log_day").agg(distinct_estimate("user_id").alias("users_estimate"))
 
 
 def approx_query_length_quantiles(clicks: DataFrame, accuracy: int = 10_000) -> DataFrame:
