@@ -49,3 +49,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point DataFrame.checkpoint() at the shared root before it is used."""
     shared_root(spark)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
