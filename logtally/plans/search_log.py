@@ -124,6 +124,31 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def parse_search_log(raw: DataFrame, on_error: str = "fail") -> DataFrame:
+    """The typed click table, with a choice of what happens to invalid lines.
+
+    ``on_error="fail"`` stops the job at the first invalid line, whatever
+    columns are selected later (the check is a filter, which column pruning
+    cannot remove); ``"drop"`` leaves invalid lines out; ``"keep"`` returns
+    every line with the typed fields NULL, the raw ``line`` and the ``reason``
+    on invalid ones.
+    """
+    if on_error == "fail":
+        ok = F.when(is_valid_line("line"), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("invalid click-log line: "), F.col("log_file"), F.lit(":"),
+                                   F.col("line_no").cast("string")))
+        )
+        return parse_lines(raw.where(ok)).select(*CLICK_COLUMNS)
+    if on_error == "drop":
+        return valid_clicks(raw)
+    if on_error == "keep":
+        parsed = parse_lines(raw)
+        valid = F.col("reason").isNull()
+        typed = [F.when(valid, F.col(c)).alias(c) for c in CLICK_COLUMNS[3:]]
+        return parsed.select(*CLICK_COLUMNS[:3], *typed, F.when(~valid, F.col("line")).alias("line"), "reason")
+    raise ValueError("on_error must be 'fail', 'drop' or 'keep'")
+
+
 def query_text(c: Column | str = "query") -> Column:
     """The query without any ``[`` or ``]``."""
     return tx.strip_brackets(F.col(c) if isinstance(c, str) else c)
