@@ -94,3 +94,75 @@ def test_top_k_breaks_ties_by_key_at_any_partitioning(spark):
         df = spark.createDataFrame(data, "word string, n long").repartition(parts)
         top = ranking.top_k(df, 3, [F.col("n").desc(), F.col("word")])
         assert [tuple(r) for r in top.orderBy("rank").collect()] == [(1, "w00", 5), (2, "w01", 5), (3, "w02", 5)]
+
+
+def test_map_partitions_pays_setup_once_per_partition(spark):
+    import pyarrow as pa
+
+    def tag(batches):
+        setup = {"opened": 1}
+        for batch in batches:
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([setup["opened"]] * n, pa.int64())], ["id", "opened"]
+            )
+
+    df = spark.range(50).repartition(4)
+    out = transforms.map_partitions(df, tag, "id long, opened long")
+    assert sorted(r.id for r in out.collect()) == list(range(50))
+    assert {r.opened for r in out.collect()} == {1}
+
+
+def test_projections_and_flat_map(spark):
+    df = spark.createDataFrame([("hello", 4), ("her", 3)], "word string, n long")
+    assert rows(transforms.swap_pair(df, "word", "n"), "n", "word") == [(3, "her"), (4, "hello")]
+    doubled = transforms.map_values(df, "n", F.col("n") * 2)
+    assert rows(doubled, "word", "n") == [("hello", 8), ("her", 6)]
+    lists = spark.createDataFrame([(1, [3, 4]), (2, [])], "k int, vs array<int>")
+    assert rows(lists.select("k", transforms.sum_array("vs").alias("s")), "k", "s") == [(1, 7), (2, 0)]
+    flat = transforms.flat_map(lists, F.col("vs"), "v", keep=["k"], position="i")
+    assert rows(flat, "k", "i", "v") == [(1, 0, 3), (1, 1, 4)]
+    projected = transforms.project(df, F.upper("word").alias("w"))
+    assert rows(projected, "w") == [("HELLO",), ("HER",)]
+
+
+def test_sorts(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "word string, n long")
+    by_n = ranking.sort_by(df, F.col("n"), ascending=False, tie_break=["word"])
+    assert [r.word for r in by_n.collect()] == ["c", "a", "b"]
+    by_key = ranking.sort_by_key(df, "word", ascending=False)
+    assert [r.word for r in ranking.take_first(by_key, 2).collect()] == ["c", "b"]
+
+
+def test_side_effects_run_on_executors(spark, tmp_path):
+    import json
+    import os
+    from contextlib import contextmanager
+
+    from logtally.sinks.side_effects import for_each_partition, for_each_row
+
+    folder = str(tmp_path)
+
+    def write_row(row):
+        with open(os.path.join(folder, f"row-{row.id}.json"), "w") as fh:
+            json.dump(row.asDict(), fh)
+
+    for_each_row(spark.range(5), write_row)
+    assert sorted(os.listdir(folder)) == [f"row-{i}.json" for i in range(5)]
+
+    @contextmanager
+    def opened():
+        from pyspark import TaskContext
+
+        path = os.path.join(folder, f"part-{TaskContext.get().partitionId()}.txt")
+        with open(path, "w") as fh:
+            yield fh
+
+    def write_batch(fh, batch):
+        fh.write("".join(f"{r.id}\n" for r in batch))
+
+    for_each_partition(spark.range(0, 20, 1, 3), opened, write_batch, batch_size=4)
+    parts = [p for p in os.listdir(folder) if p.startswith("part-")]
+    assert len(parts) == 3
+    ids = sorted(int(x) for p in parts for x in open(os.path.join(folder, p)).read().split())
+    assert ids == list(range(20))
