@@ -16,7 +16,7 @@ from logtally.functions import text as tx
 from logtally.operators import aggregates as agg
 from logtally.operators import layout
 from logtally.operators.ranking import top_k, top_k_per_group
-from logtally.operators.transforms import sum_array
+from logtally.operators.transforms import filter_by_lookup, sum_array
 from logtally.plans import search_log as sl
 from logtally.sources.tables import read_table
 
@@ -231,10 +231,10 @@ def distinct_users_per_term(terms: DataFrame) -> DataFrame:
 def unknown_terms(all_terms: DataFrame, words: DataFrame) -> DataFrame:
     """Terms that are not dictionary words, with occurrences and distinct users.
 
-    ``words`` is the cleaned dictionary, whose size the segmenter has already
-    checked, so it is broadcast.
+    ``words`` is the cleaned dictionary; it is broadcast when its row count is
+    under the lookup limit and joined by a shuffle otherwise.
     """
-    unknown = all_terms.join(F.broadcast(words), "term", "left_anti")
+    unknown = filter_by_lookup(all_terms, "term", words, "term")
     return count_with_users(unknown, ["term"])
 
 
