@@ -146,6 +146,23 @@ def dictionary_pattern(dictionary: DataFrame, limit: int = MAX_REGEX_TERMS) -> s
     return segment_pattern(_bounded_words(dictionary, limit))
 
 
+def segmenter(dictionary: DataFrame):
+    """The cutter for a dictionary: a regex up to MAX_REGEX_TERMS words, else a UDF.
+
+    Returns either a regex string (for ``segment``) or a column function; both
+    give the same terms. Dictionaries over MAX_BROADCAST_TERMS words are refused.
+    """
+    rows = dictionary_words(dictionary).limit(MAX_REGEX_TERMS + 1).collect()
+    if len(rows) <= MAX_REGEX_TERMS:
+        return segment_pattern(r.term for r in rows)
+    return segment_with_broadcast(dictionary.sparkSession, dictionary)
+
+
+def cut_terms(c: Column, cutter) -> Column:
+    """Array of terms of ``c`` with a cutter from ``segmenter`` or a regex pattern."""
+    return cutter(c) if callable(cutter) else segment(c, cutter)
+
+
 # --- The broadcast path for large dictionaries -------------------------------------
 
 try:

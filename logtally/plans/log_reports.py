@@ -41,7 +41,7 @@ def clicks_of(spark: SparkSession, tables: str) -> DataFrame:
 def terms_of(spark: SparkSession, tables: str, keep: list[str]) -> DataFrame:
     """Counted term rows (excluded terms dropped) with the chosen click columns."""
     raw = layout.spread(read_table(spark, tables, "query_log"))
-    pattern = seg.dictionary_pattern(read_table(spark, tables, "term_dictionary"))
+    pattern = seg.segmenter(read_table(spark, tables, "term_dictionary"))
     return sl.counted_terms(sl.valid_clicks(raw), pattern, keep)
 
 
@@ -481,7 +481,7 @@ def run_approx_heavy_terms(spark: SparkSession, tables: str) -> DataFrame:
 def run_unknown_terms(spark: SparkSession, tables: str) -> DataFrame:
     raw = layout.spread(read_table(spark, tables, "query_log"))
     dictionary = read_table(spark, tables, "term_dictionary")
-    pattern = seg.dictionary_pattern(dictionary)
+    pattern = seg.segmenter(dictionary)
     all_terms = sl.line_terms(sl.valid_clicks(raw), pattern, ["user_id"])
     return unknown_terms(all_terms, seg.dictionary_words(dictionary))
 

@@ -157,10 +157,11 @@ def query_text(c: Column | str = "query") -> Column:
 def line_terms(clicks: DataFrame, pattern: str, keep: list[str] | None = None) -> DataFrame:
     """One row per term of each click's query, with its 0-based position ``pos``.
 
-    ``keep`` lists the click columns carried onto every term row.
+    ``pattern`` is a cutter from ``segment.segmenter`` (a regex or a column
+    function). ``keep`` lists the click columns carried onto every term row.
     """
     keep = keep if keep is not None else ["log_file", "line_no", "user_id"]
-    terms = seg.segment(query_text("query"), pattern)
+    terms = seg.cut_terms(query_text("query"), pattern)
     return clicks.select(*keep, F.posexplode(terms).alias("pos", "term"))
 
 
@@ -214,7 +215,7 @@ def busiest_minutes(clicks: DataFrame, k: int = 10) -> DataFrame:
 def load(spark: SparkSession, tables: str) -> tuple[DataFrame, str]:
     """The raw click log and the compiled dictionary pattern from a table folder."""
     raw = layout.spread(read_table(spark, tables, "query_log"))
-    pattern = seg.dictionary_pattern(read_table(spark, tables, "term_dictionary"))
+    pattern = seg.segmenter(read_table(spark, tables, "term_dictionary"))
     return raw, pattern
 
 

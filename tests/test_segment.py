@@ -104,3 +104,14 @@ def test_random_text_against_python_on_real_dictionary(spark, small_tables):
     texts = ["".join(rng.choice(chars) for _ in range(rng.randint(0, 40))) for _ in range(300)]
     cut = seg._cutter(frozenset(words), max(map(len, words)))
     assert cut_with_spark(spark, texts, words) == [cut(t) for t in texts]
+
+
+def test_large_dictionaries_switch_to_the_broadcast_cutter(spark, monkeypatch):
+    words = SMALL_DICTIONARY + [f"词{i}" for i in range(30)]
+    dictionary = spark.createDataFrame([(w,) for w in words], "term string")
+    assert isinstance(seg.segmenter(dictionary), str)
+    monkeypatch.setattr(seg, "MAX_REGEX_TERMS", 10)
+    cutter = seg.segmenter(dictionary)
+    assert callable(cutter)
+    df = spark.createDataFrame([("360安全卫士词12网",)], "q string")
+    assert df.select(seg.cut_terms(F.col("q"), cutter).alias("t")).first().t == ["360", "安全卫士", "词12", "网"]
