@@ -329,9 +329,13 @@ def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
 
     A user's timeline is cut into buckets of ``bucket_seconds``; clicks are
     ordered inside each (user, bucket), so a very active user is spread over
-    many tasks. The predecessor of a bucket's first click is the last click of
-    the user's previous non-empty bucket, and session numbers continue across
-    buckets through a running total over the small per-bucket summary.
+    many tasks. Inside a bucket every click after a long gap starts a session,
+    and the bucket's first click is counted as a start for now. A summary with
+    one row per (user, bucket) then decides, from the previous bucket's last
+    click, whether that first click really starts a session, and numbers the
+    sessions across buckets with a running total. Both the summary and the final
+    numbering come from the same windowed rows, so the click log is shuffled by
+    (user, bucket) once.
     """
     t = click_seconds(clicks)
     rows = clicks.select("user_id", "query", "log_file", "line_no", t.alias("t")).withColumn(
@@ -339,28 +343,29 @@ def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
     )
     # A total order: clicks in the same second keep one order in every window.
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t", "log_file", "line_no")
-    rows = rows.withColumn("prev_t", F.lag("t").over(in_bucket)).withColumn(
-        "idx", F.row_number().over(in_bucket)
-    )
-    buckets = rows.groupBy("user_id", "bucket").agg(F.max("t").alias("last_t"))
+    previous = F.lag("t").over(in_bucket)
+    marked = rows.withColumn(
+        "starts", F.when(previous.isNull() | ((F.col("t") - previous) > gap_seconds), 1).otherwise(0)
+    ).withColumn("local_no", F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+
     by_user = Window.partitionBy("user_id").orderBy("bucket")
-    buckets = buckets.withColumn("before_t", F.lag("last_t").over(by_user))
-    rows = rows.join(buckets.select("user_id", "bucket", "before_t"), ["user_id", "bucket"])
-    previous = F.when(F.col("idx") == 1, F.col("before_t")).otherwise(F.col("prev_t"))
-    rows = rows.withColumn(
-        "starts", (previous.isNull() | ((F.col("t") - previous) > gap_seconds)).cast("int")
+    summary = marked.groupBy("user_id", "bucket").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("starts").alias("local_starts")
     )
-    rows = rows.withColumn(
-        "local_no", F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    starts = rows.groupBy("user_id", "bucket").agg(F.sum("starts").alias("bucket_starts"))
-    starts = starts.withColumn(
+    before = F.lag("last_t").over(by_user)
+    summary = summary.withColumn(
+        "first_starts",
+        F.when(before.isNull() | ((F.col("first_t") - before) > gap_seconds), 1).otherwise(0),
+    ).withColumn("true_starts", F.col("local_starts") - 1 + F.col("first_starts"))
+    summary = summary.withColumn(
         "offset",
-        F.coalesce(F.sum("bucket_starts").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        F.coalesce(F.sum("true_starts").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("user_id", "bucket", (F.col("offset") - 1 + F.col("first_starts")).alias("adjust"))
+
+    numbered = marked.join(summary, ["user_id", "bucket"]).select(
+        "user_id", "query", "t", (F.col("local_no") + F.col("adjust")).alias("session")
     )
-    rows = rows.join(starts.select("user_id", "bucket", "offset"), ["user_id", "bucket"])
-    rows = rows.withColumn("session", F.col("offset") + F.col("local_no"))
-    per_query = rows.groupBy("user_id", "session", "query").agg(
+    per_query = numbered.groupBy("user_id", "session", "query").agg(
         F.min("t").alias("t0"), F.max("t").alias("t1"), _count().alias("c")
     )
     sessions = per_query.groupBy("user_id", "session").agg(
