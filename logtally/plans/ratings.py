@@ -104,11 +104,14 @@ def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class CurrentRatingStore:
-    """The current-rating table kept as numbered versions below one folder.
-
-    Each upsert writes a complete new version and only then becomes visible, so
-    a failed upsert leaves the previous version in place and can simply be run
-    again. Readers take the newest complete version.
+    """The current-rating table kept as batch folders below one folder.
+
+    ``upsert`` writes only the batch's own current rows, as a new numbered
+    folder that becomes visible once complete; the table is the merge of all
+    folders under the latest-rating rule, so an upsert costs the size of its
+    batch, and replaying a batch or merging in another order gives the same
+    table. ``compact`` merges everything into one folder; readers then skip the
+    folders it covers.
     """
 
     SCHEMA = "user_id bigint, movie_id bigint, rating double, epoch_seconds bigint"
@@ -123,33 +126,48 @@ class CurrentRatingStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return path.getFileSystem(conf), jvm
 
-    def versions(self) -> list[int]:
+    def _complete(self, prefix: str) -> list[int]:
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.folder)
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
-            m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
+            m = re.fullmatch(prefix + r"=(\d+)", status.getPath().getName())
             success = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if m and fs.exists(success):
                 found.append(int(m.group(1)))
         return sorted(found)
 
+    def batches(self) -> list[int]:
+        return self._complete("batch")
+
     def read(self) -> DataFrame:
-        versions = self.versions()
-        if not versions:
+        """The current table: the newest compaction merged with later batches."""
+        compacted = self._complete("compacted")
+        base_upto = compacted[-1] if compacted else 0
+        paths = [f"{self.folder}/batch={b:09d}" for b in self.batches() if b > base_upto]
+        if compacted:
+            paths.append(f"{self.folder}/compacted={base_upto:09d}")
+        if not paths:
             return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/v={versions[-1]:06d}")
+        return current_ratings(self.spark.read.schema(self.SCHEMA).parquet(*paths))
 
     def upsert(self, batch: DataFrame) -> DataFrame:
-        """Merge a batch into the newest version and store the result as the next one."""
-        versions = self.versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        merged = merge_current(self.read(), batch)
-        merged.write.mode("overwrite").parquet(f"{self.folder}/v={nxt:06d}")
+        """Store a batch's current rows as the next batch folder; return the table."""
+        done = self.batches()
+        nxt = (done[-1] + 1) if done else 1
+        current_ratings(batch.select(*CURRENT_COLUMNS)).write.mode("overwrite").parquet(
+            f"{self.folder}/batch={nxt:09d}"
+        )
         return self.read()
 
+    def compact(self) -> None:
+        """Merge every stored batch into one folder."""
+        done = self.batches()
+        if done:
+            self.read().write.mode("overwrite").parquet(f"{self.folder}/compacted={done[-1]:09d}")
+
 
 def top_rated_movies(ratings: DataFrame, min_raters: int = 50, k: int = 20) -> DataFrame:
     """The k movies with the best mean current rating among those with enough raters."""

@@ -166,3 +166,31 @@ def test_side_effects_run_on_executors(spark, tmp_path):
     assert len(parts) == 3
     ids = sorted(int(x) for p in parts for x in open(os.path.join(folder, p)).read().split())
     assert ids == list(range(20))
+
+
+def test_current_rating_store_merges_batches_in_any_order(spark, tmp_path):
+    from logtally.plans import ratings as rt
+
+    rows = [(1, 10, 3.0, 100), (1, 10, 4.0, 200), (1, 10, 2.0, 200), (2, 10, 5.0, 50), (2, 11, 1.0, 70),
+            (2, 11, 1.0, 70)]
+    schema = rt.CurrentRatingStore.SCHEMA
+    expected = {(1, 10, 4.0, 200), (2, 10, 5.0, 50), (2, 11, 1.0, 70)}
+    one = rt.CurrentRatingStore(spark, str(tmp_path / "one"))
+    assert {tuple(r) for r in one.upsert(spark.createDataFrame(rows, schema)).collect()} == expected
+    split = rt.CurrentRatingStore(spark, str(tmp_path / "split"))
+    for part in (rows[3:], rows[:2], rows[2:3], rows[:2]):
+        table = split.upsert(spark.createDataFrame(part, schema))
+    assert {tuple(r) for r in table.collect()} == expected
+    split.compact()
+    split.upsert(spark.createDataFrame([(3, 12, 2.5, 10)], schema))
+    assert {tuple(r) for r in split.read().collect()} == expected | {(3, 12, 2.5, 10)}
+
+
+def test_folds_on_an_empty_table(spark):
+    from logtally.plans import ratings as rt
+
+    empty = spark.createDataFrame([], rt.CurrentRatingStore.SCHEMA)
+    assert rt.ratings_sum(empty).first()["total"] == 0.0
+    assert rt.latest_rating_time(empty).first()["latest"] is None
+    assert rt.rating_rows_fold(empty).first()["rows"] == 0
+    assert tuple(rt.ratings_mean(empty).first()) == (0, 0.0, None)
