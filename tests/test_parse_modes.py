@@ -50,3 +50,18 @@ def test_drop_keep_and_fail(spark, raw):
         sl.parse_search_log(raw, "fail").select("query_time").collect()
     good = raw.where("line_no <= 3")
     assert sl.parse_search_log(good, "fail").count() == 3
+
+
+def test_one_user_can_hold_the_whole_pair_ranking(spark):
+    from logtally.functions import segment as seg
+
+    # Made-up log: one user repeats many different terms, others search once.
+    heavy = [f"00:00:{i:02d}\t0000000000000007\t[{'abcdefghijkl'[i % 12]}词]\t1 1\tu.example" for i in range(48)]
+    light = [f"00:01:{i:02d}\t00000000000001{i:02d}\t[x]\t1 1\tu.example" for i in range(5)]
+    rows = [("querylog/2026-11-01/a.log", i + 1, line) for i, line in enumerate(heavy + light)]
+    raw = spark.createDataFrame(rows, "log_file string, line_no long, line string")
+    pattern = seg.segment_pattern(["词"])
+    top = sl.hot_user_terms(sl.valid_clicks(raw), pattern).orderBy("rank").collect()
+    assert len(top) == 10
+    assert {r.user_id for r in top} == {"0000000000000007"}
+    assert [r.term for r in top][:2] == ["词", "a"]
