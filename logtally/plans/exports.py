@@ -135,7 +135,7 @@ def run_partition_profile(spark: SparkSession, tables: str, min_partitions: int
     return layout.partition_profile(lines)
 
 
-# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+# --- The same results stated in DuckDB SQL, for the tests ------------------------
 
 RAW_LOG_ROWS_SQL = "SELECT log_file, line_no, line, landed_at FROM query_log"
 

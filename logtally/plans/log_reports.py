@@ -507,7 +507,7 @@ def run_approx_query_length_quantiles(spark: SparkSession, tables: str) -> DataF
     return approx_query_length_quantiles(clicks_of(spark, tables))
 
 
-# --- Reference SQL (DuckDB), used to test the reports above -------------------------
+# --- The same results stated in DuckDB SQL, for the tests ------------------------
 
 PARSE_ERROR_SUMMARY_SQL = sl.PARSED_LOG_CTE + """
 SELECT log_day, reason, count(*) AS n FROM parsed WHERE reason IS NOT NULL GROUP BY 1, 2

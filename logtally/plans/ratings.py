@@ -227,7 +227,7 @@ def run_top_rated_movies(spark: SparkSession, tables: str) -> DataFrame:
     return top_rated_movies(_ratings(spark, tables))
 
 
-# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+# --- The same results stated in DuckDB SQL, for the tests ------------------------
 
 RATINGS_SUM_SQL = "SELECT CAST(coalesce(sum(rating), 0.0) AS DOUBLE) AS total FROM movie_ratings"
 

@@ -243,7 +243,7 @@ def run_normalize_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return seg.normalize_dictionary(read_table(spark, tables, "term_dictionary"))
 
 
-# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+# --- The same results stated in DuckDB SQL, for the tests ------------------------
 # The raw tables are views under their own names. PARSED_LOG_CTE defines
 # ``parsed`` (every line with its fields and rejection reason) and ``clicks``
 # (the valid lines), for the statements below and in other modules.

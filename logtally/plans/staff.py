@@ -77,7 +77,7 @@ def run_unassigned_employees(spark: SparkSession, tables: str) -> DataFrame:
     return unassigned_employees(*_load(spark, tables))
 
 
-# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+# --- The same results stated in DuckDB SQL, for the tests ------------------------
 
 EMPLOYEES_INNER_JOIN_SQL = """
 SELECT e.emp_id, e.dept_id, e.name, d.dept_name

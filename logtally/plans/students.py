@@ -80,7 +80,7 @@ def run_student_id_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return id_gaps(read_table(spark, tables, "students"))
 
 
-# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+# --- The same results stated in DuckDB SQL, for the tests ------------------------
 
 STUDENT_AGE_STATS_SQL = """
 SELECT count(*) AS students, count(age) AS with_age, CAST(coalesce(sum(age), 0) AS BIGINT) AS age_sum,

@@ -177,7 +177,7 @@ def run_symbol_tally_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return symbol_tally_word_count(read_table(spark, tables, "text_lines"))
 
 
-# --- Reference SQL (DuckDB), used to test the jobs above ----------------------------
+# --- The same results stated in DuckDB SQL, for the tests ------------------------
 # text_lines is a view under its own name. Java white space, for the blank test:
 # tab, LF, VT, FF, CR, U+001C-U+001F and the Unicode space, line and paragraph
 # separators other than the no-break spaces U+00A0, U+2007 and U+202F.

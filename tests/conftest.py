@@ -49,7 +49,7 @@ def tiny_tables() -> str:
 
 
 def duckdb_rows(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL over the Parquet tables of a folder, registered as views."""
+    """Run SQL over the Parquet tables of a folder, registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in os.listdir(tables):
