@@ -15,7 +15,9 @@ whole-stage code generation, with no Python worker.
 The dictionary travels inside the query plan, so its size is checked before it
 is collected (``MAX_REGEX_TERMS``). Larger dictionaries use
 ``segment_with_broadcast``, which ships the word set once per executor as a
-broadcast variable and applies the same rule in an Arrow-batched pandas UDF.
+broadcast variable and applies the same rule in an Arrow-batched pandas UDF;
+beyond ``MAX_BROADCAST_TERMS`` words ``JoinSegmenter`` joins candidate
+substrings to the dictionary, so no side has to fit in memory.
 """
 
 from __future__ import annotations
@@ -149,13 +151,16 @@ def dictionary_pattern(dictionary: DataFrame, limit: int = MAX_REGEX_TERMS) -> s
 def segmenter(dictionary: DataFrame):
     """The cutter for a dictionary: a regex up to MAX_REGEX_TERMS words, else a UDF.
 
-    Returns either a regex string (for ``segment``) or a column function; both
-    give the same terms. Dictionaries over MAX_BROADCAST_TERMS words are refused.
+    Returns a regex string (for ``segment``), a column function (the broadcast
+    word set) or, beyond MAX_BROADCAST_TERMS words, a ``JoinSegmenter``; all
+    give the same terms.
     """
     rows = dictionary_words(dictionary).limit(MAX_REGEX_TERMS + 1).collect()
     if len(rows) <= MAX_REGEX_TERMS:
         return segment_pattern(r.term for r in rows)
-    return segment_with_broadcast(dictionary.sparkSession, dictionary)
+    if dictionary_words(dictionary).limit(MAX_BROADCAST_TERMS + 1).count() <= MAX_BROADCAST_TERMS:
+        return segment_with_broadcast(dictionary.sparkSession, dictionary)
+    return JoinSegmenter(dictionary)
 
 
 def cut_terms(c: Column, cutter) -> Column:
@@ -232,3 +237,73 @@ def segment_with_broadcast(
             yield batch.map(cut)
 
     return cut_batches
+
+
+# --- The join path for dictionaries too large to broadcast -------------------------
+
+
+class JoinSegmenter:
+    """Segmentation by joining candidate substrings to the dictionary.
+
+    Every position of every text proposes the substrings starting there, up to
+    the longest word length; a join with the word table keeps those that are
+    words, and the longest per position is kept. The left-to-right cut then
+    runs per text as a higher-order ``aggregate`` over its positions, with the
+    same Latin-run, digit-run, white-space and single-character fallbacks. Both
+    the candidate table and the dictionary are shuffled on the substring, so
+    neither side has to fit in memory; adaptive execution splits hot words.
+    """
+
+    def __init__(self, dictionary: DataFrame):
+        self.words = dictionary_words(dictionary)
+        longest = self.words.agg(F.max(F.char_length("term")).alias("m")).first()["m"]
+        self.max_len = int(longest or 1)
+
+    def cut(self, texts: DataFrame, keys: list[str], text: str, name: str = "terms") -> DataFrame:
+        """``texts`` with an array column ``name`` of the terms of column ``text``.
+
+        ``keys`` must identify a row of ``texts``.
+        """
+        chars = F.regexp_extract_all(F.col(text), F.lit(r"(?s)."), 0)
+        spread = texts.select(*keys, chars.alias("_chars")).select(
+            *keys, F.posexplode("_chars").alias("_i", "_c"), F.size("_chars").alias("_n"), "_chars"
+        )
+        lengths = F.sequence(F.lit(1), F.least(F.lit(self.max_len), F.col("_n") - F.col("_i")))
+        candidates = spread.select(*keys, "_i", "_chars", F.explode(lengths).alias("_len")).select(
+            *keys, "_i", "_len", F.array_join(F.slice("_chars", F.col("_i") + 1, F.col("_len")), "").alias("term")
+        )
+        hits = candidates.join(self.words, "term", "left_semi")
+        best = hits.groupBy(*keys, "_i").agg(F.max("_len").alias("_len"))
+        per_text = best.groupBy(*keys).agg(
+            F.map_from_entries(F.collect_list(F.struct("_i", "_len"))).alias("_match")
+        )
+        joined = texts.join(per_text, keys, "left")
+        return joined.withColumn(name, _walk(F.col(text), F.col("_match"))).drop("_match")
+
+
+def _walk(text: Column, match: Column) -> Column:
+    """Cut ``text`` left to right, given the longest dictionary match per position."""
+    n = F.char_length(text)
+    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("terms"))
+
+    def step(acc, i):
+        hit = F.coalesce(F.try_element_at(match, i), F.lit(0))
+        rest = F.substring(text, i + 1, n)
+        latin = F.regexp_extract(rest, r"^\p{IsLatin}+", 0)
+        digits = F.regexp_extract(rest, r"^[0-9]+", 0)
+        ch = F.substring(text, i + 1, 1)
+
+        def take(length, piece):
+            return F.struct((i + length).alias("next"), F.array_append(acc["terms"], piece).alias("terms"))
+
+        decided = (
+            F.when(hit > 0, take(hit, F.substring(text, i + 1, hit)))
+            .when(F.char_length(latin) > 0, take(F.char_length(latin), latin))
+            .when(F.char_length(digits) > 0, take(F.char_length(digits), digits))
+            .when(ch.rlike(r"^" + ANY_WS + r"\z"), F.struct((i + 1).alias("next"), acc["terms"].alias("terms")))
+            .otherwise(take(F.lit(1), ch))
+        )
+        return F.when(i < acc["next"], acc).otherwise(decided)
+
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(positions, start, step)["terms"]

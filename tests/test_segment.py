@@ -115,3 +115,29 @@ def test_large_dictionaries_switch_to_the_broadcast_cutter(spark, monkeypatch):
     assert callable(cutter)
     df = spark.createDataFrame([("360安全卫士词12网",)], "q string")
     assert df.select(seg.cut_terms(F.col("q"), cutter).alias("t")).first().t == ["360", "安全卫士", "词12", "网"]
+
+
+def test_join_cutter_matches_regex_cutter(spark, small_tables, monkeypatch):
+    from logtally.plans import search_log as sl
+    from logtally.sources.tables import read_table
+
+    dictionary = read_table(spark, small_tables, "term_dictionary")
+    raw, pattern = sl.load(spark, small_tables)
+    clicks = sl.valid_clicks(raw)
+    monkeypatch.setattr(seg, "MAX_REGEX_TERMS", 10)
+    monkeypatch.setattr(seg, "MAX_BROADCAST_TERMS", 20)
+    joined = seg.segmenter(dictionary)
+    assert isinstance(joined, seg.JoinSegmenter)
+    by_regex = sorted(tuple(r) for r in sl.line_terms(clicks, pattern).collect())
+    by_join = sorted(tuple(r) for r in sl.line_terms(clicks, joined).collect())
+    assert by_join == by_regex
+
+
+def test_join_cutter_on_odd_texts(spark):
+    texts = ["[HanLP入门案例]", "360安全卫士", "安全网", "a b　c", "", "+.", "Ünïcode123", "安全卫"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, q string")
+    dictionary = spark.createDataFrame([(w,) for w in SMALL_DICTIONARY], "term string")
+    cut = seg.JoinSegmenter(dictionary).cut(df, ["k"], "q")
+    got = {r.k: list(r.terms) for r in cut.collect()}
+    expected = cut_with_spark(spark, texts, SMALL_DICTIONARY)
+    assert [got[i] for i in range(len(texts))] == expected
