@@ -142,13 +142,28 @@ def parse_search_log(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     if on_error == "drop":
         return valid_clicks(raw)
     if on_error == "keep":
-        parsed = parse_lines(raw)
-        valid = F.col("reason").isNull()
-        typed = [F.when(valid, F.col(c)).alias(c) for c in CLICK_COLUMNS[3:]]
-        return parsed.select(*CLICK_COLUMNS[:3], *typed, F.when(~valid, F.col("line")).alias("line"), "reason")
+        return stored_rows(parse_lines(raw)).drop("status")
     raise ValueError("on_error must be 'fail', 'drop' or 'keep'")
 
 
+def stored_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as rows of one table holding clicks and quarantined lines.
+
+    Valid lines keep their typed fields; invalid ones keep the raw ``line`` and
+    their ``reason``. ``status`` ('clicks' or 'rejected') tells them apart, so
+    one write stores both outputs.
+    """
+    valid = F.col("reason").isNull()
+    typed = [F.when(valid, F.col(c)).alias(c) for c in CLICK_COLUMNS[3:]]
+    return parsed.select(
+        *CLICK_COLUMNS[:3],
+        *typed,
+        F.when(~valid, F.col("line")).alias("line"),
+        "reason",
+        F.when(valid, F.lit("clicks")).otherwise(F.lit("rejected")).alias("status"),
+    )
+
+
 def query_text(c: Column | str = "query") -> Column:
     """The query without any ``[`` or ``]``."""
     return tx.strip_brackets(F.col(c) if isinstance(c, str) else c)

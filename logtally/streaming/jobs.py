@@ -84,14 +84,7 @@ def log_ingest(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery
     The file sink partitions by ``status`` (clicks or rejected); its commit log
     makes each batch's files visible once, also after a restart.
     """
-    parsed = sl.parse_lines(stream)
-    valid = F.col("reason").isNull()
-    rows = parsed.select(
-        *sl.CLICK_COLUMNS,
-        F.when(~valid, F.col("line")).alias("line"),
-        "reason",
-        F.when(valid, F.lit("clicks")).otherwise(F.lit("rejected")).alias("status"),
-    )
+    rows = sl.stored_rows(sl.parse_lines(stream))
     query = (
         rows.writeStream.format("parquet")
         .option("path", table)
