@@ -1,6 +1,6 @@
 """Shared fixtures: one local Spark session and the table folders to test on.
 
-TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
+TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 """
 
 from __future__ import annotations
@@ -43,6 +43,12 @@ def small_tables() -> str:
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
     return os.path.join(data_dir(), "sf0.001")
