@@ -64,6 +64,21 @@ def map_partitions(
     return df.mapInArrow(fn, schema)
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, decided where the rows are.
+
+    A filter is pushed below the projections under it with their column
+    definitions inlined, so a condition on derived columns would recompute them
+    inside the scan, once per mention. Here a generator emits one marker row
+    for a row that meets the condition and none otherwise; generators are
+    evaluated where they stand, so the condition reads the derived columns as
+    they are. The row's own columns pass through the generator, so later
+    projections still prune the ones nobody reads.
+    """
+    marker = F.explode(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", marker.alias("_kept")).drop("_kept")
+
+
 def filter_non_blank(df: DataFrame, c: Column | str = "line") -> DataFrame:
     """Drop NULL lines and lines made only of white space in Java's sense."""
     return df.where(is_non_blank(c))

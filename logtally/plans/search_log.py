@@ -19,6 +19,7 @@ from logtally.functions import segment as seg
 from logtally.functions import text as tx
 from logtally.operators import layout
 from logtally.operators.ranking import top_k
+from logtally.operators.transforms import keep_rows
 from logtally.sources.tables import read_table
 
 # Terms that carry no meaning on their own and are left out of term rankings.
@@ -85,42 +86,15 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _valid_line_pattern() -> str:
-    ws = tx.ASCII_WS
-    field = r"[^ \t\n\x0B\f\r]+"
-    clock = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    number = tx.int32_pattern()
-    return (
-        rf"\A{ws}*{clock}{ws}+{field}{ws}+{field}{ws}+{number}{ws}+{number}{ws}+[^ \t\n\x0B\f\r]"
-    )
-
-
-# One regex deciding validity in a single pass over the raw line: at least six
-# fields, field 1 a clock time, fields 4 and 5 32-bit integers.
-VALID_LINE_PATTERN = _valid_line_pattern()
-
-
-def is_valid_line(c: Column | str = "line") -> Column:
-    """True for a valid raw line; the same rule as a NULL ``reason`` in parse_lines.
-
-    Filters are pushed below projections with their column definitions inlined,
-    so a filter on a parsed field would split the line again for every field it
-    mentions. This test reads the raw line once instead.
-    """
-    return F.coalesce((F.col(c) if isinstance(c, str) else c).rlike(VALID_LINE_PATTERN), F.lit(False))
-
-
 def valid_clicks(raw: DataFrame) -> DataFrame:
     """The typed click table: one row per valid line."""
-    kept = raw.where(is_valid_line("line"))
-    return parse_lines(kept).select(*CLICK_COLUMNS)
+    return keep_rows(parse_lines(raw), F.col("reason").isNull()).select(*CLICK_COLUMNS)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Invalid lines, unchanged, with file, line number, log day and reason."""
-    return (
-        parse_lines(raw.where(~is_valid_line("line")))
-        .select("log_file", "line_no", "log_day", "line", "reason")
+    return keep_rows(parse_lines(raw), F.col("reason").isNotNull()).select(
+        "log_file", "line_no", "log_day", "line", "reason"
     )
 
 
@@ -128,17 +102,18 @@ def parse_search_log(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     """The typed click table, with a choice of what happens to invalid lines.
 
     ``on_error="fail"`` stops the job at the first invalid line, whatever
-    columns are selected later (the check is a filter, which column pruning
-    cannot remove); ``"drop"`` leaves invalid lines out; ``"keep"`` returns
+    columns are selected later (the check sits in a generator, which column
+    pruning cannot remove); ``"drop"`` leaves invalid lines out; ``"keep"`` returns
     every line with the typed fields NULL, the raw ``line`` and the ``reason``
     on invalid ones.
     """
     if on_error == "fail":
-        ok = F.when(is_valid_line("line"), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("invalid click-log line: "), F.col("log_file"), F.lit(":"),
-                                   F.col("line_no").cast("string")))
+        parsed = parse_lines(raw)
+        row = F.array(F.struct(*[F.col(c) for c in CLICK_COLUMNS]))
+        failure = F.raise_error(
+            F.concat(F.lit("invalid click-log line: "), F.col("log_file"), F.lit(":"), F.col("line_no").cast("string"))
         )
-        return parse_lines(raw.where(ok)).select(*CLICK_COLUMNS)
+        return parsed.select(F.inline(F.when(F.col("reason").isNull(), row).otherwise(failure)))
     if on_error == "drop":
         return valid_clicks(raw)
     if on_error == "keep":

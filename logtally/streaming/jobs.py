@@ -138,8 +138,7 @@ def hot_terms(
     stream: DataFrame, pattern: str, folder: str, checkpoint: str, k: int = 10
 ) -> DataFrame:
     """Running term counts over arriving raw log rows; returns the current top k."""
-    valid = stream.where(sl.is_valid_line("line"))
-    terms = sl.counted_terms(sl.parse_lines(valid), pattern, [])
+    terms = sl.counted_terms(sl.valid_clicks(stream), pattern, [])
     out = running_counts(terms, [F.col("term")], folder, checkpoint, "term string, n bigint")
     return top_k(latest_counts(out, ["term"]), k, [F.col("n").desc(), F.col("term")])
 
@@ -160,7 +159,7 @@ def minute_counts(
     ``allowed_lateness`` keeps each minute's count open for files that land that
     much later and then lets its state go.
     """
-    valid = sl.parse_lines(stream.where(sl.is_valid_line("line")))
+    valid = sl.valid_clicks(stream)
     seconds = F.unix_date("log_day").cast("long") * 86400 + tx.seconds_of_day("query_time")
     events = valid.select(F.timestamp_seconds(seconds).alias("event_time"))
     counts = (
