@@ -138,12 +138,16 @@ def is_int32(c: Column | str) -> Column:
 
 
 def seconds_of_day(c: Column | str) -> Column:
-    """Seconds since midnight of a valid ``HH:MM:SS`` text."""
+    """Seconds since midnight of a valid ``HH:MM:SS`` text, NULL for other text.
+
+    The optimizer may evaluate this before rows with invalid times are dropped,
+    so it must not fail on them.
+    """
     c = _col(c)
     return (
-        F.substring(c, 1, 2).cast("int") * 3600
-        + F.substring(c, 4, 2).cast("int") * 60
-        + F.substring(c, 7, 2).cast("int")
+        F.substring(c, 1, 2).try_cast("int") * 3600
+        + F.substring(c, 4, 2).try_cast("int") * 60
+        + F.substring(c, 7, 2).try_cast("int")
     )
 
 
