@@ -25,6 +25,14 @@ def test_repartition_gives_exactly_n(spark, small_tables):
         assert out.count() == raw.count()
 
 
+def test_range_partitions(spark):
+    assert sources.source_range(spark, 1, 10, 3).rdd.getNumPartitions() == 3
+    assert sources.source_range(spark, 1, 10, 4).rdd.getNumPartitions() == 4
+    eight = sources.source_range(spark, 1, 10, 8)
+    assert layout.repartition_table(eight, 9).rdd.getNumPartitions() == 9
+    assert layout.repartition_table(eight, 7).rdd.getNumPartitions() == 7
+
+
 def test_coalesce_never_grows(spark):
     df = sources.source_range(spark, 1, 10, 8)
     assert layout.coalesce_table(df, 9).rdd.getNumPartitions() == 8
