@@ -324,8 +324,13 @@ def click_seconds(clicks: DataFrame) -> Column:
     return F.unix_date("log_day").cast("long") * 86400 + tx.seconds_of_day("query_time")
 
 
-def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
-    """Split each user's clicks into sessions separated by gaps over ``gap_seconds``.
+def numbered_clicks(
+    clicks: DataFrame, keep: list[str], gap_seconds: int = 1800, bucket_seconds: int = 3600
+) -> DataFrame:
+    """Each click with its user's session number: user_id, session, t and ``keep``.
+
+    Sessions are separated by gaps over ``gap_seconds``; ``t`` is the click time
+    in seconds since 1970 (UTC).
 
     A user's timeline is cut into buckets of ``bucket_seconds``; clicks are
     ordered inside each (user, bucket), so a very active user is spread over
@@ -338,7 +343,8 @@ def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
     (user, bucket) once.
     """
     t = click_seconds(clicks)
-    rows = clicks.select("user_id", "query", "log_file", "line_no", t.alias("t")).withColumn(
+    columns = ["user_id", "log_file", "line_no"] + [c for c in keep if c not in ("user_id", "log_file", "line_no")]
+    rows = clicks.select(*columns, t.alias("t")).withColumn(
         "bucket", F.floor(F.col("t") / bucket_seconds)
     )
     # A total order: clicks in the same second keep one order in every window.
@@ -362,9 +368,18 @@ def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
         F.coalesce(F.sum("true_starts").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("user_id", "bucket", (F.col("offset") - 1 + F.col("first_starts")).alias("adjust"))
 
-    numbered = marked.join(summary, ["user_id", "bucket"]).select(
-        "user_id", "query", "t", (F.col("local_no") + F.col("adjust")).alias("session")
+    return marked.join(summary, ["user_id", "bucket"]).select(
+        "user_id", (F.col("local_no") + F.col("adjust")).alias("session"), "t", *[c for c in keep if c != "user_id"]
     )
+
+
+def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """One row per session: user_id, session_start, session_end, clicks, queries.
+
+    A session ends after a gap over ``gap_seconds`` (exactly that gap stays in
+    the session); ``queries`` counts distinct query field values.
+    """
+    numbered = numbered_clicks(clicks, ["query"], gap_seconds, bucket_seconds)
     per_query = numbered.groupBy("user_id", "session", "query").agg(
         F.min("t").alias("t0"), F.max("t").alias("t1"), _count().alias("c")
     )
@@ -383,6 +398,25 @@ def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
     )
 
 
+def session_click_depth(clicks: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per session: its clicks, the deepest result rank clicked and the mean rank.
+
+    A deep click means the user went far down the result list, a sign that the
+    first results did not answer the query. Columns: user_id, session_start,
+    clicks, deepest_rank, mean_rank.
+    """
+    numbered = numbered_clicks(clicks, ["result_rank"], gap_seconds)
+    per_session = numbered.groupBy("user_id", "session").agg(
+        F.min("t").alias("t0"),
+        _count().alias("clicks"),
+        F.max("result_rank").alias("deepest_rank"),
+        F.avg("result_rank").alias("mean_rank"),
+    )
+    return per_session.select(
+        "user_id", F.timestamp_seconds("t0").alias("session_start"), "clicks", "deepest_rank", "mean_rank"
+    )
+
+
 # --- Approximate statistics ----------------------------------------------------------
 
 
@@ -499,6 +533,10 @@ def run_user_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return user_sessions(clicks_of(spark, tables))
 
 
+def run_session_click_depth(spark: SparkSession, tables: str) -> DataFrame:
+    return session_click_depth(clicks_of(spark, tables))
+
+
 def run_approx_daily_users(spark: SparkSession, tables: str) -> DataFrame:
     return approx_daily_users(clicks_of(spark, tables))
 
@@ -611,3 +649,23 @@ SELECT user_id, make_timestamp(min(t) * 1000000) AS session_start, make_timestam
        count(*) AS clicks, count(DISTINCT query) AS queries
 FROM numbered GROUP BY user_id, session
 """
+
+SESSION_CLICK_DEPTH_SQL = sl.PARSED_LOG_CTE + """
+, timed AS (
+    SELECT user_id, result_rank,
+           CAST(log_day - DATE '1970-01-01' AS BIGINT) * 86400
+             + CAST(substr(query_time, 1, 2) AS BIGINT) * 3600
+             + CAST(substr(query_time, 4, 2) AS BIGINT) * 60
+             + CAST(substr(query_time, 7, 2) AS BIGINT) AS t
+    FROM clicks
+), flagged AS (
+    SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY user_id ORDER BY t) <= 1800 THEN 0 ELSE 1 END AS starts
+    FROM timed
+), numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session
+    FROM flagged
+)
+SELECT user_id, make_timestamp(min(t) * 1000000) AS session_start, count(*) AS clicks,
+       max(result_rank) AS deepest_rank, avg(result_rank) AS mean_rank
+FROM numbered GROUP BY user_id, session
+"""
