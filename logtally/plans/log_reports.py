@@ -141,8 +141,9 @@ def hot_queries(clicks: DataFrame, k: int = 20) -> DataFrame:
 
 def heavy_users(clicks: DataFrame, k: int = 10) -> DataFrame:
     """The k users with the most valid lines and their share of all valid lines."""
-    total = clicks.agg(_count().alias("all_lines"))
     per_user = clicks.groupBy("user_id").agg(_count().alias("lines"))
+    # The total comes from the per-user counts, so the log is not read twice.
+    total = per_user.agg(F.sum("lines").alias("all_lines"))
     top = top_k(per_user, k, [F.col("lines").desc(), F.col("user_id")])
     return top.select("rank", "user_id", "lines", (F.col("lines") / total.scalar()).alias("share"))
 
@@ -156,10 +157,10 @@ def top_click_hosts(clicks: DataFrame, k: int = 20) -> DataFrame:
 
 def result_rank_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks per result position, their share and how many were first clicks."""
-    total = clicks.agg(_count().alias("all_lines"))
     per_rank = clicks.groupBy("result_rank").agg(
         _count().alias("clicks"), F.count_if(F.col("click_rank") == 1).alias("first_clicks")
     )
+    total = per_rank.agg(F.sum("clicks").alias("all_lines"))
     return per_rank.select(
         "result_rank", "clicks", (F.col("clicks") / total.scalar()).alias("share"), "first_clicks"
     )
@@ -265,10 +266,10 @@ def approx_heavy_terms(terms: DataFrame, share: float = 0.001) -> DataFrame:
 
     Per-term counts are partial aggregates, so the shuffle carries at most one
     row per term and task; the counts reported are exact, which satisfies any
-    error bound. The total is a scalar subquery.
+    error bound. The total is a scalar subquery over the per-term counts.
     """
     counts = terms.groupBy("term").agg(_count().alias("n_estimate"))
-    total = terms.agg(_count().alias("all_terms"))
+    total = counts.agg(F.sum("n_estimate").alias("all_terms"))
     return counts.where(F.col("n_estimate") >= total.scalar() * F.lit(share))
 
 

@@ -80,11 +80,11 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per rating value and their share of all rows.
 
-    The total is a scalar subquery: computed once and inlined as a value, with
-    no join against the per-value rows.
+    The total is a scalar subquery over the per-value counts: computed once from
+    them and inlined as a value, with no join and no second pass over the rows.
     """
-    total = ratings.agg(F.count(F.lit(1)).alias("all_rows"))
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows").alias("all_rows"))
     return counts.select("rating", "rows", (F.col("rows") / total.scalar()).alias("share"))
 
 

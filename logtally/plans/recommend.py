@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtally.operators import layout
 from logtally.operators.ranking import top_k_per_group
 from logtally.plans import ratings as rt
 from logtally.session import new_run_dir
@@ -44,17 +45,24 @@ def clip(c: Column) -> Column:
 
 
 def fit_biases(train: DataFrame, reg_movie: float = 10.0, reg_user: float = 10.0, sweeps: int = 2) -> Biases:
-    """Fit mean, movie and user biases by alternating shrunken averages."""
+    """Fit mean, movie and user biases by alternating shrunken averages.
+
+    Each sweep's bias tables (one row per movie or user) are checkpointed to
+    the shared folder, so later sweeps and predictions read them instead of
+    recomputing the earlier sweeps.
+    """
     mu = train.agg(F.avg("rating").alias("mu")).scalar()
     users = None
     movies = None
     for _ in range(sweeps):
         with_user = train if users is None else train.join(users, "user_id", "left")
         user_term = F.coalesce(F.col("b_user"), F.lit(0.0)) if users is not None else F.lit(0.0)
-        movies = with_user.groupBy("movie_id").agg(
-            (F.sum(F.col("rating") - mu - user_term) / (F.count(F.lit(1)) + reg_movie)).alias("b_movie")
+        movies = layout.checkpointed(
+            with_user.groupBy("movie_id").agg(
+                (F.sum(F.col("rating") - mu - user_term) / (F.count(F.lit(1)) + reg_movie)).alias("b_movie")
+            )
         )
-        users = (
+        users = layout.checkpointed(
             train.join(movies, "movie_id", "left")
             .groupBy("user_id")
             .agg(
@@ -92,7 +100,9 @@ def split_latest(current: DataFrame, min_ratings: int = 5) -> tuple[DataFrame, D
 
 def rating_prediction(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
     """Predict each active user's most recent current rating from all the others."""
-    train, held = split_latest(rt.current_ratings(ratings), min_ratings)
+    current = layout.checkpointed(rt.current_ratings(ratings))
+    train, held = split_latest(current, min_ratings)
+    train = layout.checkpointed(train)
     model = fit_biases(train)
     return predict(held.select("user_id", "movie_id", "rating"), model).select(
         "user_id", "movie_id", "rating", "prediction"
@@ -136,7 +146,7 @@ def movie_recommendations(ratings: DataFrame, folder: str, k: int = 10) -> DataF
     Columns: user_id, rank, movie_id, predicted_rating. Ties go to the smaller
     movie_id.
     """
-    current = rt.current_ratings(ratings)
+    current = layout.checkpointed(rt.current_ratings(ratings))
     model = fit_biases(current)
     ranked = dense_ranks(model.movies, [F.col("b_movie").desc(), F.col("movie_id")], f"{folder}/movie_ranks")
     rated = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtally.operators import layout
 from logtally.operators.ranking import top_k
 from logtally.plans import log_reports as lr
 from logtally.plans import search_log as sl
@@ -67,7 +68,9 @@ def term_trend_changes(terms: DataFrame, k: int = 20, days: int = 7) -> DataFram
     inside the log are ranked. Columns: kind ('rise' or 'fall'), rank, log_day,
     term, n, trailing_mean, change.
     """
-    daily = terms.groupBy("log_day", "term").agg(F.count(F.lit(1)).alias("n"))
+    # The daily counts feed several branches; saving them once to the shared
+    # folder keeps the log from being read and segmented again for each.
+    daily = layout.checkpointed(terms.groupBy("log_day", "term").agg(F.count(F.lit(1)).alias("n")))
     first_day = daily.agg(F.min("log_day").alias("d0"))
     last_day = daily.agg(F.max("log_day").alias("d1"))
     ahead = daily.select(
