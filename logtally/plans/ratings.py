@@ -107,7 +107,8 @@ class CurrentRatingStore:
     """The current-rating table kept as batch folders below one folder.
 
     ``upsert`` writes only the batch's own current rows, as a new numbered
-    folder that becomes visible once complete; the table is the merge of all
+    folder that becomes visible once complete (unfinished folders are skipped,
+    never reused or removed); the table is the merge of all
     folders under the latest-rating rule, so an upsert costs the size of its
     batch, and replaying a batch or merging in another order gives the same
     table. ``compact`` merges everything into one folder; readers then skip the
@@ -142,6 +143,14 @@ class CurrentRatingStore:
     def batches(self) -> list[int]:
         return self._complete("batch")
 
+    def _all_numbers(self, prefix: str) -> list[int]:
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.folder)
+        if not fs.exists(root):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return sorted(int(m.group(1)) for m in (re.fullmatch(prefix + r"=(\d+)", n) for n in names) if m)
+
     def read(self) -> DataFrame:
         """The current table: the newest compaction merged with later batches."""
         compacted = self._complete("compacted")
@@ -155,9 +164,10 @@ class CurrentRatingStore:
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Store a batch's current rows as the next batch folder; return the table."""
-        done = self.batches()
-        nxt = (done[-1] + 1) if done else 1
-        current_ratings(batch.select(*CURRENT_COLUMNS)).write.mode("overwrite").parquet(
+        # Numbers of unfinished folders are skipped too, so no folder is reused.
+        used = self._all_numbers("batch")
+        nxt = (used[-1] + 1) if used else 1
+        current_ratings(batch.select(*CURRENT_COLUMNS)).write.mode("error").parquet(
             f"{self.folder}/batch={nxt:09d}"
         )
         return self.read()
@@ -165,8 +175,8 @@ class CurrentRatingStore:
     def compact(self) -> None:
         """Merge every stored batch into one folder."""
         done = self.batches()
-        if done:
-            self.read().write.mode("overwrite").parquet(f"{self.folder}/compacted={done[-1]:09d}")
+        if done and done[-1] not in self._all_numbers("compacted"):
+            self.read().write.mode("error").parquet(f"{self.folder}/compacted={done[-1]:09d}")
 
 
 def top_rated_movies(ratings: DataFrame, min_raters: int = 50, k: int = 20) -> DataFrame:

@@ -9,15 +9,16 @@ Outputs are written so that replaying a batch changes nothing:
 * appended rows (the click table) use Spark's file sink, whose commit log makes
   every batch visible exactly once;
 * running aggregates are kept as state in the checkpoint and each batch's
-  updated rows are written to a folder named by the batch id with overwrite,
-  so a replayed batch replaces its own folder. Running counts only grow, so a
-  reader takes the largest value of every key over all batch folders;
+  updated rows are written to a new folder per batch attempt. Running counts
+  only grow, so a reader takes the largest value of every key over all
+  folders, and a replayed batch's second copy changes nothing;
 * the current-rating table stores each batch's current rows the same way and a
   reader merges them with the same associative "latest rating wins" rule.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,12 +56,16 @@ class BatchFolders:
     schema: str
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id:09d}")
+        # Every attempt writes a new folder; a replayed batch adds a copy of the
+        # same rows, which the readers' merges (largest count, latest rating)
+        # absorb, so nothing written earlier is ever removed.
+        attempt = uuid.uuid4().hex
+        batch.write.mode("error").parquet(f"{self.folder}/batch={batch_id:09d}/attempt={attempt}")
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.folder):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch=*")
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch=*/attempt=*")
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
