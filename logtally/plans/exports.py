@@ -123,14 +123,17 @@ def run_export_rows_each(spark: SparkSession, tables: str, folder: str | None =
 
 
 def run_repartition_table(spark: SparkSession, tables: str, n: int = 9) -> DataFrame:
+    """Shuffle rows round-robin into exactly ``n`` partitions."""
     return layout.repartition_table(read_table(spark, tables, "query_log"), n)
 
 
 def run_coalesce_table(spark: SparkSession, tables: str, n: int = 7) -> DataFrame:
+    """Merge partitions down to at most ``n`` without a shuffle."""
     return layout.coalesce_table(read_table(spark, tables, "query_log"), n)
 
 
 def run_partition_profile(spark: SparkSession, tables: str, min_partitions: int = 3) -> DataFrame:
+    """Rows per partition, one row per partition index, empty partitions included."""
     lines = layout.with_min_partitions(read_table(spark, tables, "text_lines"), min_partitions)
     return layout.partition_profile(lines)
 

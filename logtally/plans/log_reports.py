@@ -447,78 +447,97 @@ def approx_query_length_quantiles(clicks: DataFrame, accuracy: int = 10_000) ->
 
 
 def run_parse_error_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Invalid lines per log day and first failing reason."""
     return parse_error_summary(layout.spread(read_table(spark, tables, "query_log")))
 
 
 def run_daily_log_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Per log day: all lines, valid lines, distinct users, files and the last landing."""
     return daily_log_volume(layout.spread(read_table(spark, tables, "query_log")))
 
 
 def run_duplicate_line_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per log day: all lines, distinct line texts and immediate repeats."""
     return duplicate_line_summary(read_table(spark, tables, "query_log"))
 
 
 def run_late_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Files that landed more than ``max_delay_hours`` after their log day ended (UTC)."""
     return late_files(read_table(spark, tables, "query_log"))
 
 
 def run_hot_queries(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent bracket-free queries with their distinct users."""
     return hot_queries(clicks_of(spark, tables))
 
 
 def run_heavy_users(spark: SparkSession, tables: str) -> DataFrame:
+    """The k users with the most valid lines and their share of all valid lines."""
     return heavy_users(clicks_of(spark, tables))
 
 
 def run_top_click_hosts(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most clicked hosts with their distinct users."""
     return top_click_hosts(clicks_of(spark, tables))
 
 
 def run_result_rank_clicks(spark: SparkSession, tables: str) -> DataFrame:
+    """Clicks per result position, their share and how many were first clicks."""
     return result_rank_clicks(clicks_of(spark, tables))
 
 
 def run_query_url_clicks(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent (bracket-free query, clicked URL) pairs."""
     return query_url_clicks(clicks_of(spark, tables))
 
 
 def run_user_click_rank_lists(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's click positions ascending, repeats kept, with their sum and count."""
     return user_click_rank_lists(clicks_of(spark, tables))
 
 
 def run_sample_log_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each valid line kept independently with probability ``fraction``."""
     return sample_log_lines(clicks_of(spark, tables))
 
 
 def run_daily_hot_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent terms of each log day."""
     return daily_hot_terms(terms_of(spark, tables, ["log_day"]))
 
 
 def run_term_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences and distinct users of every term on every log day."""
     return term_daily_counts(terms_of(spark, tables, ["log_day", "user_id"]))
 
 
 def run_hot_terms_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent terms of each hour of the day, all days pooled."""
     return hot_terms_by_hour(terms_of(spark, tables, ["query_time"]))
 
 
 def run_user_top_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent terms of every user."""
     return user_top_terms(terms_of(spark, tables, ["user_id"]))
 
 
 def run_distinct_users_per_term(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences and distinct users of every term."""
     return distinct_users_per_term(terms_of(spark, tables, ["user_id"]))
 
 
 def run_approx_users_per_term(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact occurrences and an estimate of distinct users of every term."""
     return approx_users_per_term(terms_of(spark, tables, ["user_id"]))
 
 
 def run_approx_heavy_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Terms making up at least ``share`` of all term occurrences, with their counts."""
     return approx_heavy_terms(terms_of(spark, tables, []))
 
 
 def run_unknown_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Terms that are not dictionary words, with occurrences and distinct users."""
     raw = layout.spread(read_table(spark, tables, "query_log"))
     dictionary = read_table(spark, tables, "term_dictionary")
     pattern = seg.segmenter(dictionary)
@@ -527,22 +546,27 @@ def run_unknown_terms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_term_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """The k pairs of distinct terms found together in the most lines, exactly."""
     return term_pairs(terms_of(spark, tables, ["log_file", "line_no"]))
 
 
 def run_user_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per session: user_id, session_start, session_end, clicks, queries."""
     return user_sessions(clicks_of(spark, tables))
 
 
 def run_session_click_depth(spark: SparkSession, tables: str) -> DataFrame:
+    """Per session: its clicks, the deepest result rank clicked and the mean rank."""
     return session_click_depth(clicks_of(spark, tables))
 
 
 def run_approx_daily_users(spark: SparkSession, tables: str) -> DataFrame:
+    """An estimate of distinct users per log day, from mergeable sketches."""
     return approx_daily_users(clicks_of(spark, tables))
 
 
 def run_approx_query_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of query length per log day."""
     return approx_query_length_quantiles(clicks_of(spark, tables))
 
 

@@ -160,9 +160,11 @@ def movie_recommendations(ratings: DataFrame, folder: str, k: int = 10) -> DataF
 
 
 def run_rating_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict each active user's most recent current rating from all the others."""
     return rating_prediction(read_table(spark, tables, "movie_ratings"))
 
 
 def run_movie_recommendations(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """For every user, the k unrated movies with the highest predicted rating."""
     folder = folder or new_run_dir(spark, "movie_recommendations")
     return movie_recommendations(read_table(spark, tables, "movie_ratings"), folder)

@@ -214,26 +214,31 @@ def load(spark: SparkSession, tables: str) -> tuple[DataFrame, str]:
 
 
 def run_segment_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Terms of every valid line: log_file, line_no, pos, user_id, term."""
     raw, pattern = load(spark, tables)
     return segment_terms(valid_clicks(raw), pattern)
 
 
 def run_hot_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent terms: rank, term, n."""
     raw, pattern = load(spark, tables)
     return hot_terms(valid_clicks(raw), pattern)
 
 
 def run_hot_user_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent (user_id, term) pairs in one global ranking."""
     raw, pattern = load(spark, tables)
     return hot_user_terms(valid_clicks(raw), pattern)
 
 
 def run_busiest_minutes(spark: SparkSession, tables: str) -> DataFrame:
+    """The k minutes of the day with the most valid lines."""
     raw = layout.spread(read_table(spark, tables, "query_log"))
     return busiest_minutes(valid_clicks(raw))
 
 
 def run_normalize_dictionary(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per distinct cleaned word that contains a Han character."""
     return seg.normalize_dictionary(read_table(spark, tables, "term_dictionary"))
 
 

@@ -65,18 +65,22 @@ def id_gaps(ids: DataFrame, col: str = "id", bucket_bits: int = BUCKET_BITS) ->
 
 
 def run_student_age_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Row count and age statistics in one pass over the table."""
     return student_age_stats(read_table(spark, tables, "students"))
 
 
 def run_students_per_age(spark: SparkSession, tables: str) -> DataFrame:
+    """Students of each age; a missing age is its own group."""
     return students_per_age(read_table(spark, tables, "students"))
 
 
 def run_dedupe_student_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per arrival_id with the number of delivered copies."""
     return dedupe_student_arrivals(read_table(spark, tables, "student_arrivals"))
 
 
 def run_student_id_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of ids absent between the smallest and largest id."""
     return id_gaps(read_table(spark, tables, "students"))
 
 

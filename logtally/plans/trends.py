@@ -97,8 +97,10 @@ def term_trend_changes(terms: DataFrame, k: int = 20, days: int = 7) -> DataFram
 
 
 def run_query_reformulations(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent (from_query, to_query) steps within a user's sessions."""
     return query_reformulations(lr.clicks_of(spark, tables))
 
 
 def run_term_trend_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Terms whose daily count rose or fell most against their trailing mean."""
     return term_trend_changes(lr.terms_of(spark, tables, ["log_day"]))

@@ -150,30 +150,37 @@ def run_count_sinks_job(spark: SparkSession, tables: str, out: str | None = None
 
 
 def run_non_blank_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines that contain a character other than white space, unchanged."""
     return non_blank_lines(read_table(spark, tables, "text_lines"))
 
 
 def run_line_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per space-separated piece of each non-blank line, with its position."""
     return line_tokens(read_table(spark, tables, "text_lines"))
 
 
 def run_swap_word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts with the count first."""
     return swap_word_counts(read_table(spark, tables, "text_lines"))
 
 
 def run_word_document_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """Per word: ``files`` containing it and total occurrences ``n``."""
     return word_document_frequency(read_table(spark, tables, "text_lines"))
 
 
 def run_top_words_per_file(spark: SparkSession, tables: str) -> DataFrame:
+    """The k most frequent words of each file: path, rank, word, n."""
     return top_words_per_file(read_table(spark, tables, "text_lines"))
 
 
 def run_whole_files(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per file: its lines in line_no order joined with '\n', and their number."""
     return whole_files(read_table(spark, tables, "text_lines"))
 
 
 def run_symbol_tally_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts without stand-alone symbols, plus one row tallying the symbols."""
     return symbol_tally_word_count(read_table(spark, tables, "text_lines"))
 
 
