@@ -38,29 +38,46 @@ def dedupe_student_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def id_gaps(ids: DataFrame, col: str = "id", bucket_bits: int = BUCKET_BITS) -> DataFrame:
+# Up to this many keys are ordered by one window in a single task.
+SINGLE_TASK_KEYS = 1_000_000
+
+
+def with_successor(keys: DataFrame, bits: int = BUCKET_BITS, single_task_keys: int = SINGLE_TASK_KEYS) -> DataFrame:
+    """Each distinct key ``k`` with ``next_k``, the next larger key (NULL for the largest).
+
+    A table of at most ``single_task_keys`` keys is ordered by one window.
+    Larger tables are cut into buckets of 2**bits consecutive values: a window
+    partitioned by bucket pairs keys inside a bucket, and the last key of a
+    bucket is paired with the first key of the next non-empty bucket, found by
+    the same method on the (much smaller) table of buckets with wider buckets,
+    so no step orders more than a bounded number of rows in one task.
+    """
+    if keys.limit(single_task_keys + 1).count() <= single_task_keys:
+        return keys.select("k", F.lead("k").over(Window.orderBy("k")).alias("next_k"))
+    bucketed = keys.withColumn("b", F.shiftright("k", min(bits, 63)))
+    within = bucketed.select(
+        "k", "b", F.lead("k").over(Window.partitionBy("b").orderBy("k")).alias("next_k")
+    )
+    firsts = bucketed.groupBy("b").agg(F.min("k").alias("lo"))
+    next_bucket = with_successor(firsts.select(F.col("b").alias("k")), bits + BUCKET_BITS, single_task_keys)
+    next_lo = next_bucket.join(
+        firsts.select(F.col("b").alias("next_k"), F.col("lo").alias("next_lo")), "next_k", "left"
+    ).select(F.col("k").alias("b"), "next_lo")
+    return within.join(next_lo, "b", "left").select("k", F.coalesce("next_k", "next_lo").alias("next_k"))
+
+
+def id_gaps(ids: DataFrame, col: str = "id", single_task_keys: int = SINGLE_TASK_KEYS) -> DataFrame:
     """Runs of ids absent between the smallest and largest id.
 
-    Each id is paired with the next larger id. Inside a bucket of consecutive
-    ids this is a window partitioned by bucket, so the sort is spread over many
-    tasks; the last id of a bucket is paired with the first id of the next
-    non-empty bucket through a per-bucket summary that has one row per bucket.
-    Columns: gap_from, gap_to, missing.
+    Each id is paired with the next larger id (``with_successor``); pairs more
+    than one apart give a gap. Columns: gap_from, gap_to, missing.
     """
-    keyed = ids.select(F.col(col).alias("id")).where(F.col("id").isNotNull())
-    keyed = keyed.withColumn("bucket", F.shiftright("id", bucket_bits))
-    within = keyed.withColumn(
-        "next_id", F.lead("id").over(Window.partitionBy("bucket").orderBy("id"))
-    ).where(F.col("next_id").isNotNull())
-    summary = keyed.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    across = summary.select(
-        F.col("hi").alias("id"), F.lead("lo").over(Window.orderBy("bucket")).alias("next_id")
-    ).where(F.col("next_id").isNotNull())
-    pairs = within.select("id", "next_id").unionByName(across)
-    return pairs.where(F.col("next_id") - F.col("id") > 1).select(
-        (F.col("id") + 1).alias("gap_from"),
-        (F.col("next_id") - 1).alias("gap_to"),
-        (F.col("next_id") - F.col("id") - 1).alias("missing"),
+    keys = ids.select(F.col(col).alias("k")).where(F.col("k").isNotNull()).distinct()
+    pairs = with_successor(keys, BUCKET_BITS, single_task_keys).where(F.col("next_k") - F.col("k") > 1)
+    return pairs.select(
+        (F.col("k") + 1).alias("gap_from"),
+        (F.col("next_k") - 1).alias("gap_to"),
+        (F.col("next_k") - F.col("k") - 1).alias("missing"),
     )
 
 
