@@ -62,10 +62,49 @@ class BatchFolders:
         attempt = uuid.uuid4().hex
         batch.write.mode("error").parquet(f"{self.folder}/batch={batch_id:09d}/attempt={attempt}")
 
+    def _batch_ids(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return sorted(int(n.split("=")[1]) for n in names if n.startswith("batch="))
+
+    def _compactions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        done = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("compacted=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=")[1]))
+        return sorted(done)
+
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.folder):
+        """All rows written: the newest compaction plus the batches after it."""
+        compacted = self._compactions()
+        upto = compacted[-1] if compacted else -1
+        paths = [f"{self.folder}/batch={b:09d}/attempt=*" for b in self._batch_ids() if b > upto]
+        if compacted:
+            paths.append(f"{self.folder}/compacted={upto:09d}")
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch=*/attempt=*")
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def compact(self, merge) -> None:
+        """Write ``merge`` of everything read so far as one new folder.
+
+        ``merge`` must be the readers' own merge (largest count, latest rating),
+        so reading the compaction plus later batches gives the same result.
+        Earlier folders are left in place and simply no longer read.
+        """
+        batches = self._batch_ids()
+        if batches and batches[-1] not in self._compactions():
+            merge(self.read()).write.mode("error").parquet(f"{self.folder}/compacted={batches[-1]:09d}")
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
