@@ -399,6 +399,30 @@ def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
     )
 
 
+def query_abandonment(clicks: DataFrame, k: int = 20, top_results: int = 3, gap_seconds: int = 1800) -> DataFrame:
+    """Queries whose sessions most often never reach a top result.
+
+    A session is abandoned for a query when none of the session's clicks on that
+    query hit a result ranked ``top_results`` or better. Per bracket-free query:
+    sessions containing it, abandoned ones and their share; the k queries with
+    the most abandoned sessions, ties to more sessions, then the query text.
+    Columns: rank, query_text, sessions, abandoned, share.
+    """
+    numbered = numbered_clicks(
+        clicks.withColumn("query_text", sl.query_text("query")), ["query_text", "result_rank"], gap_seconds
+    )
+    per_session = numbered.groupBy("user_id", "session", "query_text").agg(
+        F.min("result_rank").alias("best_rank")
+    )
+    per_query = per_session.groupBy("query_text").agg(
+        _count().alias("sessions"),
+        F.count_if(F.col("best_rank") > top_results).alias("abandoned"),
+    ).withColumn("share", F.col("abandoned") / F.col("sessions"))
+    return top_k(
+        per_query, k, [F.col("abandoned").desc(), F.col("sessions").desc(), F.col("query_text")]
+    )
+
+
 def session_click_depth(clicks: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Per session: its clicks, the deepest result rank clicked and the mean rank.
 
@@ -555,6 +579,11 @@ def run_user_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return user_sessions(clicks_of(spark, tables))
 
 
+def run_query_abandonment(spark: SparkSession, tables: str) -> DataFrame:
+    """Queries whose sessions most often never reach a top result."""
+    return query_abandonment(clicks_of(spark, tables))
+
+
 def run_session_click_depth(spark: SparkSession, tables: str) -> DataFrame:
     """Per session: its clicks, the deepest result rank clicked and the mean rank."""
     return session_click_depth(clicks_of(spark, tables))

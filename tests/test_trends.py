@@ -58,3 +58,31 @@ def test_term_trend_changes(spark, small_tables):
     got_falls = [(r.log_day, r.term, r.n) for r in sorted((r for r in got if r.kind == "fall"), key=lambda r: r["rank"])]
     assert got_rises == [(r[0], r[1], r[2]) for r in rises]
     assert got_falls == [(r[0], r[1], r[2]) for r in falls]
+
+
+def test_query_abandonment(spark, small_tables):
+    from logtally.plans import log_reports
+
+    clicks = search_log.valid_clicks(read_table(spark, small_tables, "query_log")).collect()
+    per_user = defaultdict(list)
+    for c in clicks:
+        per_user[c.user_id].append((seconds(c), c.log_file, c.line_no, c.query.replace("[", "").replace("]", ""), c.result_rank))
+    best = {}
+    for user, events in per_user.items():
+        events.sort()
+        session, last = 0, None
+        for t, _, _, q, r in events:
+            if last is None or t - last > 1800:
+                session += 1
+            last = t
+            key = (user, session, q)
+            best[key] = min(best.get(key, r), r)
+    sessions, abandoned = Counter(), Counter()
+    for (_, _, q), r in best.items():
+        sessions[q] += 1
+        abandoned[q] += r > 3
+    order = sorted(sessions, key=lambda q: (-abandoned[q], -sessions[q], q))[:20]
+    expected = [(i + 1, q, sessions[q], abandoned[q]) for i, q in enumerate(order)]
+    got = [(r["rank"], r.query_text, r.sessions, r.abandoned)
+           for r in log_reports.run_query_abandonment(spark, small_tables).orderBy("rank").collect()]
+    assert got == expected
