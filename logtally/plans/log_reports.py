@@ -399,6 +399,26 @@ def user_sessions(clicks: DataFrame, gap_seconds: int = 1800, bucket_seconds: in
     )
 
 
+def hourly_query_mix(clicks: DataFrame, top: int = 100) -> DataFrame:
+    """How much of each hour's traffic its most frequent queries take.
+
+    Per hour of the day (all days pooled): lines, distinct bracket-free
+    queries, the lines of the hour's ``top`` most frequent queries and their
+    share of the hour's lines. A high share means a small cache of results
+    would serve most searches of that hour. Columns: hour, lines, queries,
+    top_lines, top_share.
+    """
+    per_query = clicks.groupBy(
+        tx.hour_of_day("query_time").alias("hour"), sl.query_text("query").alias("query_text")
+    ).agg(_count().alias("n"))
+    hourly = per_query.groupBy("hour").agg(F.sum("n").cast("long").alias("lines"), _count().alias("queries"))
+    leaders = top_k_per_group(per_query, top, ["hour"], [F.col("n").desc(), F.col("query_text")])
+    led = leaders.groupBy("hour").agg(F.sum("n").cast("long").alias("top_lines"))
+    return hourly.join(led, "hour").select(
+        "hour", "lines", "queries", "top_lines", (F.col("top_lines") / F.col("lines")).alias("top_share")
+    )
+
+
 def query_abandonment(clicks: DataFrame, k: int = 20, top_results: int = 3, gap_seconds: int = 1800) -> DataFrame:
     """Queries whose sessions most often never reach a top result.
 
@@ -579,6 +599,11 @@ def run_user_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return user_sessions(clicks_of(spark, tables))
 
 
+def run_hourly_query_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each hour's traffic its most frequent queries take."""
+    return hourly_query_mix(clicks_of(spark, tables))
+
+
 def run_query_abandonment(spark: SparkSession, tables: str) -> DataFrame:
     """Queries whose sessions most often never reach a top result."""
     return query_abandonment(clicks_of(spark, tables))

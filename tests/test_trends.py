@@ -86,3 +86,21 @@ def test_query_abandonment(spark, small_tables):
     got = [(r["rank"], r.query_text, r.sessions, r.abandoned)
            for r in log_reports.run_query_abandonment(spark, small_tables).orderBy("rank").collect()]
     assert got == expected
+
+
+def test_hourly_query_mix(spark, small_tables):
+    from logtally.plans import log_reports
+
+    clicks = search_log.valid_clicks(read_table(spark, small_tables, "query_log")).collect()
+    per_hour = defaultdict(Counter)
+    for c in clicks:
+        per_hour[c.query_time[:2]][c.query.replace("[", "").replace("]", "")] += 1
+    expected = {}
+    for hour, counts in per_hour.items():
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
+        lines = sum(counts.values())
+        top_lines = sum(n for _, n in top)
+        expected[hour] = (lines, len(counts), top_lines, round(top_lines / lines, 9))
+    got = {r.hour: (r.lines, r.queries, r.top_lines, round(r.top_share, 9))
+           for r in log_reports.run_hourly_query_mix(spark, small_tables).collect()}
+    assert got == expected
