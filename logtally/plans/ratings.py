@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import aggregates as agg
 from logtally.operators.ranking import top_k
-from logtally.session import new_run_dir
+from logtally.session import child_folders, new_run_dir
 from logtally.sources.tables import read_table
 
 CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "epoch_seconds"]
@@ -121,35 +121,18 @@ class CurrentRatingStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return path.getFileSystem(conf), jvm
-
     def _complete(self, prefix: str) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.folder)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            m = re.fullmatch(prefix + r"=(\d+)", status.getPath().getName())
-            success = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if m and fs.exists(success):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        pattern = re.compile(prefix + r"=(\d+)")
+        entries = child_folders(self.spark, self.folder)
+        return sorted(int(m.group(1)) for n, done in entries if done and (m := pattern.fullmatch(n)))
 
     def batches(self) -> list[int]:
         return self._complete("batch")
 
     def _all_numbers(self, prefix: str) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.folder)
-        if not fs.exists(root):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(root)]
-        return sorted(int(m.group(1)) for m in (re.fullmatch(prefix + r"=(\d+)", n) for n in names) if m)
+        pattern = re.compile(prefix + r"=(\d+)")
+        entries = child_folders(self.spark, self.folder)
+        return sorted(int(m.group(1)) for n, _ in entries if (m := pattern.fullmatch(n)))
 
     def read(self) -> DataFrame:
         """The current table: the newest compaction merged with later batches."""

@@ -56,3 +56,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def child_folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Names of the entries directly below ``path``, each with whether it holds
+    a ``_SUCCESS`` marker (a completed Spark write). Empty when ``path`` is absent."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        child = status.getPath()
+        out.append((child.getName(), bool(fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")))))
+    return out

@@ -32,7 +32,7 @@ from logtally.operators.ranking import top_k
 from logtally.plans import ratings as rt
 from logtally.plans import search_log as sl
 from logtally.plans import words as wd
-from logtally.session import path_exists
+from logtally.session import child_folders
 
 
 def read_landing(
@@ -63,26 +63,12 @@ class BatchFolders:
         batch.write.mode("error").parquet(f"{self.folder}/batch={batch_id:09d}/attempt={attempt}")
 
     def _batch_ids(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        names = [name for name, _ in child_folders(self.spark, self.folder)]
         return sorted(int(n.split("=")[1]) for n in names if n.startswith("batch="))
 
     def _compactions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        done = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("compacted=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=")[1]))
-        return sorted(done)
+        entries = child_folders(self.spark, self.folder)
+        return sorted(int(n.split("=")[1]) for n, complete in entries if n.startswith("compacted=") and complete)
 
     def read(self) -> DataFrame:
         """All rows written: the newest compaction plus the batches after it."""
