@@ -105,9 +105,15 @@ def symbol_tally_word_count(lines: DataFrame, symbols: list[str] = SYMBOLS) -> D
 
 
 def run_word_count_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Count words and write one ``(word,n)`` text line per word to a new folder."""
+    """Count words and write one ``(word,n)`` text line per word to a new folder.
+
+    The counts are computed once and stored as typed records in ``counts``; the
+    text lines in ``text`` are rendered from them, and the stored counts are
+    returned, so nothing is counted twice.
+    """
     out = out or new_run_dir(spark, "word_count")
-    counts = word_count(read_table(spark, tables, "text_lines"))
+    sinks.write_records(word_count(read_table(spark, tables, "text_lines")), f"{out}/counts")
+    counts = spark.read.schema("word string, n bigint").parquet(f"{out}/counts")
     sinks.write_pairs_text(counts, f"{out}/text", "word", "n")
     return counts
 

@@ -62,3 +62,18 @@ def test_word_counts_are_independent_of_partitioning(spark, small_tables):
     one = Counter({r.word: r.n for r in words.word_count(lines.coalesce(1)).collect()})
     many = Counter({r.word: r.n for r in words.word_count(lines.repartition(13)).collect()})
     assert one == many
+
+
+def test_word_count_job_writes_text_lines_once(spark, small_tables):
+    import tempfile
+
+    import pytest
+
+    out = tempfile.mkdtemp(prefix="run-") + "/wc"
+    counts = {r.word: r.n for r in words.run_word_count_job(spark, small_tables, out).collect()}
+    text = [r.value for r in spark.read.text(f"{out}/text").collect()]
+    assert len(text) == len(counts)
+    assert all(line.startswith("(") and line.endswith(")") for line in text)
+    assert sorted(text) == sorted(f"({w},{n})" for w, n in counts.items())
+    with pytest.raises(Exception):
+        words.run_word_count_job(spark, small_tables, out)
