@@ -28,7 +28,7 @@ from logtally.session import new_run_dir
 from logtally.sources.tables import read_table
 
 #: Labelled documents that the classifier learns from, and tokens it looks for.
-TRAINING_ROWS, TELLING_TOKENS = 10_000, 400
+TRAINING_ROWS, TELLING_TOKENS = 5_000, 400
 MAX_PASSES, CLOSE_ENOUGH = 25, 1e-3
 #: Share of the tokens that each domain should get.
 TARGETS = {"plain": 0.90, "poor": 0.05, "toxic": 0.05}
@@ -65,18 +65,19 @@ def presence(counts: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> np.ndar
     return out
 
 
-def learn_domains(texts: list[str], labels: list[str], domains: list[str], tokenizer_file: str) -> DomainModel:
-    """Learn from a bounded number of texts. Domains without a text stay improbable."""
-    encoder = Encoder(tokenizer_file)
-    coded = [encoder.encode(part) for _, part in text_slices(pa.array(texts, pa.large_string()))]
-    counts = np.concatenate([c for c, _ in coded]) if coded else np.zeros(0, np.int64)
-    ids = np.concatenate([i for _, i in coded]) if coded else np.zeros(0, np.uint32)
+def learn_domains(texts: list[np.ndarray], labels: list[str], domains: list[str]) -> DomainModel:
+    """Learn from the distinct token ids of a bounded number of texts.
+
+    Domains without a text stay improbable.
+    """
+    counts = np.array([len(t) for t in texts], np.int64)
+    ids = np.concatenate([np.zeros(0, np.int32), *texts])
     y = np.array([[d == label for d in domains] for label in labels], float).reshape(len(texts), len(domains))
     share = (y.sum(axis=0) + 1) / (len(texts) + len(domains))
     # In how many texts of each domain every token occurs, against what chance gives.
     size = int(ids.max()) + 1 if len(ids) else 1
-    pairs = np.unique(np.repeat(np.arange(len(counts)), counts) * size + ids)
-    seen = np.stack([np.bincount(pairs % size, y[pairs // size, d], size) for d in range(len(domains))], axis=1)
+    of = np.repeat(np.arange(len(counts)), counts)
+    seen = np.stack([np.bincount(ids, y[of, d], size) for d in range(len(domains))], axis=1)
     expected = seen.sum(axis=1, keepdims=True) * share
     strength = (np.abs(seen - expected) / np.sqrt(expected + 1)).max(axis=1)
     best = np.argsort(-strength, kind="stable")[:TELLING_TOKENS]
@@ -180,12 +181,27 @@ def with_rates(beliefs: DataFrame, steps: list[np.ndarray], low: float, high: fl
 
 
 def domain_model(documents: DataFrame, labels: DataFrame, domains: list[str], tokenizer_file: str) -> DomainModel:
-    """Learn domains from at most TRAINING_ROWS labelled documents, drawn by a hash of their id."""
+    """Learn domains from at most TRAINING_ROWS labelled documents, drawn by a hash of their id.
+
+    Only their distinct token ids reach the driver.
+    """
     domain = labelled_domain(F.col("quality"), F.col("toxic"))
     known = labels.select("doc_id", domain.alias("domain")).filter(F.col("doc_id").isNotNull() & F.col("domain").isin(domains))
     drawn = known.groupBy("doc_id").agg(F.min("domain").alias("domain")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("domain", F.coalesce("text", F.lit(""))).collect()
-    return learn_domains([r[1] for r in rows], [r[0] for r in rows], domains, tokenizer_file)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(tokenizer_file)
+        for batch in batches:
+            for at, texts in text_slices(batch.column(1)):
+                counts, ids = encoder.encode(texts)
+                own = [np.unique(part).astype(np.int32) for part in np.split(ids, np.cumsum(counts)[:-1])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(texts)), pa.array(own, pa.list_(pa.int32()))], names=["domain", "ids"]
+                )
+
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("domain", "text")
+    rows = texts.mapInArrow(encode, "domain string, ids array<int>").toArrow()
+    return learn_domains([np.asarray(x.values) for x in rows["ids"]], rows["domain"].to_pylist(), domains)
 
 
 def mixing_rates(
