@@ -15,7 +15,7 @@ Large groups of copies never become all their pairs:
 * in every bucket the members are first compared with one leader, the member with the
   most company over all its buckets, so that most of a group is linked by one pair each;
 * only then are the pairs compared that are still in different components, and only
-  those whose numbers of shared shingles allow the similarity.
+  those with enough shingles in common, which the join itself tests.
 """
 
 from __future__ import annotations
@@ -87,15 +87,20 @@ def shingles(words: np.ndarray) -> np.ndarray:
 
 def sketches(labelled: np.ndarray) -> np.ndarray:
     """One hash per sketch of the smallest shingles in text order."""
-    out = np.zeros(SKETCHES, np.uint64)
+    drawn = np.zeros((SKETCHES, DRAWN), np.uint64)
+    at_once = max(1, 200_000 // max(len(labelled), 1))
     with np.errstate(over="ignore"):
-        for i, (a, b) in enumerate(_SEEDS):
-            ranks = _scramble(labelled * a + b)
-            least = np.argpartition(ranks, DRAWN)[:DRAWN] if len(ranks) > DRAWN else np.arange(len(ranks))
-            h = np.uint64(i)
-            for s in labelled[np.sort(least)]:
-                h = _scramble(np.array([h * np.uint64(31) + s]))[0]
-            out[i] = h
+        for i in range(0, SKETCHES, at_once):
+            seeds = _SEEDS[i : i + at_once]
+            ranks = _scramble(labelled * seeds[:, :1] + seeds[:, 1:])
+            if len(labelled) > DRAWN:
+                least = np.sort(np.argpartition(ranks, DRAWN, axis=1)[:, :DRAWN], axis=1)
+                drawn[i : i + at_once] = labelled[least]
+            else:
+                drawn[i : i + at_once, : len(labelled)] = labelled
+        out = np.arange(SKETCHES, dtype=np.uint64)
+        for k in range(DRAWN):
+            out = _scramble(out * np.uint64(31) + drawn[:, k])
     return out
 
 
@@ -217,16 +222,24 @@ def near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
     # What is left: pairs of one bucket in different components.
     labelled = members.join(first.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component_id", "doc_id"))
     split = labelled.groupBy("i", "key").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least < most")
-    open_ = stored(labelled.join(stored(split.select("i", "key"), f"{folder}/split"), ["i", "key"]), f"{folder}/open")
-    side = {c: open_.select("i", "key", *[F.col(x).alias(f"{c}_{x}") for x in ("doc_id", "n", "common", "part")]) for c in "ab"}
+    open_ = labelled.join(stored(split.select("i", "key"), f"{folder}/split"), ["i", "key"])
+    open_ = stored(open_.join(shingled, "doc_id").join(classes.select("doc_id", "sketch"), "doc_id"), f"{folder}/open")
+    fields = ("doc_id", "n", "common", "part", "shingles", "sketch")
+    side = {c: open_.select("i", "key", *[F.col(x).alias(f"{c}_{x}") for x in fields]) for c in "ab"}
+    agreed = F.zip_with("a_sketch", "b_sketch", lambda x, y: x == y)
     need = SIMILARITY / (1 + SIMILARITY) * (F.col("a_n") + F.col("b_n")) - 1e-6
     rest = (
         side["a"].join(side["b"], ["i", "key"])
-        .filter((F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_part") != F.col("b_part"))
-                & (F.least("a_common", "b_common") >= need))
-        .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
+        .filter(
+            (F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_part") != F.col("b_part"))
+            & (F.least("a_common", "b_common") >= need)
+            # In the first bucket they share, and with enough shingles in common.
+            & (F.array_position(agreed, F.lit(True)) == F.col("i") + 1)
+            & (F.size(F.array_intersect("a_shingles", "b_shingles")) >= need)
+        )
+        .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
     )
-    links = first_links.union(stored(_similar(rest.join(to_leader.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), shingled), f"{folder}/more_links"))
+    links = first_links.union(stored(_similar(stored(rest, f"{folder}/rest"), shingled), f"{folder}/more_links"))
     parts = components(links, f"{folder}/components").withColumnRenamed("id", "first_id")
 
     of_words = classes.select("words", "n", F.col("doc_id").alias("first_id")).join(parts, "first_id", "left").select(
