@@ -12,30 +12,27 @@ off one word end at a time. The regex is a literal inside a Catalyst
 ``regexp_extract_all`` expression, so segmentation runs in the JVM, inside
 whole-stage code generation, with no Python worker.
 
-The dictionary travels inside the query plan, so its size is checked before it
-is collected (``MAX_REGEX_TERMS``). Larger dictionaries use
-``segment_with_broadcast``, which ships the word set once per executor as a
-broadcast variable and applies the same rule in an Arrow-batched pandas UDF;
-beyond ``MAX_BROADCAST_TERMS`` words ``JoinSegmenter`` joins candidate
-substrings to the dictionary, so no side has to fit in memory.
+Where a word may start or go on with many different characters, the pattern first
+looks which range of characters the next one falls in, and then which part of that
+range. So the time for a position grows with the logarithm of the dictionary's size,
+and one method serves dictionaries of all sizes, in batch jobs and in streams.
+
+The dictionary travels inside the query plan. It does not grow with the log; a table too
+large to be one (``MAX_TERMS``) is refused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from logtally.deploy import ship_package
 from logtally.functions.text import ANY_WS
 
-# Dictionaries up to this many distinct words are compiled into the plan.
-MAX_REGEX_TERMS = 50_000
-# Dictionaries up to this many distinct words are broadcast to the executors.
-MAX_BROADCAST_TERMS = 5_000_000
+MAX_TERMS = 2_000_000
+# Alternatives that are tried one after another.
+MAX_BRANCHES = 6
 
 # Fallbacks after a dictionary miss: a Latin-script run, a digit run, then any
 # single character that is not white space.
@@ -98,6 +95,15 @@ def _trie(words: Iterable[str]) -> dict:
     return root
 
 
+def _one_of(branches: list[tuple[str, str]]) -> str:
+    """Alternatives given as (first character, regex), in order of the characters."""
+    if len(branches) <= MAX_BRANCHES:
+        return "|".join(regex for _, regex in branches)
+    size = -(-len(branches) // MAX_BRANCHES)
+    ranges = [branches[i : i + size] for i in range(0, len(branches), size)]
+    return "|".join(f"(?=[{_escape(r[0][0])}-{_escape(r[-1][0])}])(?:{_one_of(r)})" for r in ranges)
+
+
 def _node_regex(node: dict) -> str | None:
     """Regex for the continuations below a trie node, longest first."""
     branches = []
@@ -105,16 +111,16 @@ def _node_regex(node: dict) -> str | None:
         child = node[ch]
         rest = _node_regex(child)
         if rest is None:
-            branches.append(_escape(ch))
+            branches.append((ch, _escape(ch)))
         elif _END in child:
-            branches.append(_escape(ch) + "(?:" + rest + ")?")
+            branches.append((ch, _escape(ch) + "(?:" + rest + ")?"))
         else:
-            branches.append(_escape(ch) + rest)
+            branches.append((ch, _escape(ch) + rest))
     if not branches:
         return None
     if len(branches) == 1:
-        return branches[0]
-    return "(?:" + "|".join(branches) + ")"
+        return branches[0][1]
+    return "(?:" + _one_of(branches) + ")"
 
 
 def segment_pattern(words: Iterable[str]) -> str:
@@ -131,179 +137,10 @@ def segment(c: Column, pattern: str) -> Column:
     return F.regexp_extract_all(c, F.lit(pattern), 0)
 
 
-def _bounded_words(dictionary: DataFrame, limit: int) -> list[str]:
-    words = dictionary_words(dictionary)
-    # Take at most limit + 1 rows so the size check itself is bounded.
-    rows = words.limit(limit + 1).collect()
+def segmenter(dictionary: DataFrame, limit: int = MAX_TERMS) -> str:
+    """The segmentation regex for a dictionary table, after checking its size."""
+    # At most limit + 1 rows are taken, so the check itself is bounded.
+    rows = dictionary_words(dictionary).limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(
-            f"dictionary has more than {limit} distinct words; "
-            "use segment_with_broadcast or a larger limit"
-        )
-    return [r.term for r in rows]
-
-
-def dictionary_pattern(dictionary: DataFrame, limit: int = MAX_REGEX_TERMS) -> str:
-    """Compile a dictionary table into a segmentation regex after checking its size."""
-    return segment_pattern(_bounded_words(dictionary, limit))
-
-
-def segmenter(dictionary: DataFrame):
-    """The cutter for a dictionary: a regex up to MAX_REGEX_TERMS words, else a UDF.
-
-    Returns a regex string (for ``segment``), a column function (the broadcast
-    word set) or, beyond MAX_BROADCAST_TERMS words, a ``JoinSegmenter``; all
-    give the same terms.
-    """
-    rows = dictionary_words(dictionary).limit(MAX_REGEX_TERMS + 1).collect()
-    if len(rows) <= MAX_REGEX_TERMS:
-        return segment_pattern(r.term for r in rows)
-    if dictionary_words(dictionary).limit(MAX_BROADCAST_TERMS + 1).count() <= MAX_BROADCAST_TERMS:
-        return segment_with_broadcast(dictionary.sparkSession, dictionary)
-    return JoinSegmenter(dictionary)
-
-
-def cut_terms(c: Column, cutter) -> Column:
-    """Array of terms of ``c`` with a cutter from ``segmenter`` or a regex pattern."""
-    return cutter(c) if callable(cutter) else segment(c, cutter)
-
-
-# --- The broadcast path for large dictionaries -------------------------------------
-
-try:
-    import regex as _regex
-except ImportError:
-    _regex = None
-
-
-def _cutter(words: frozenset[str], max_len: int):
-    """Python form of the same left-to-right longest-match rule."""
-    latin = _regex.compile(r"\p{Latin}+") if _regex is not None else None
-    digits_chars = set("0123456789")
-
-    def is_space(ch: str) -> bool:
-        return ch.isspace() or "\x1c" <= ch <= "\x1f"
-
-    def cut(text: str | None) -> list[str]:
-        if text is None:
-            return None
-        out = []
-        i, n = 0, len(text)
-        while i < n:
-            hit = 0
-            for length in range(min(max_len, n - i), 0, -1):
-                if text[i : i + length] in words:
-                    hit = length
-                    break
-            if hit:
-                out.append(text[i : i + hit])
-                i += hit
-                continue
-            m = latin.match(text, i) if latin is not None else None
-            if m:
-                out.append(m.group(0))
-                i = m.end()
-                continue
-            if text[i] in digits_chars:
-                j = i
-                while j < n and text[j] in digits_chars:
-                    j += 1
-                out.append(text[i:j])
-                i = j
-                continue
-            if is_space(text[i]):
-                i += 1
-                continue
-            out.append(text[i])
-            i += 1
-        return out
-
-    return cut
-
-
-def segment_with_broadcast(
-    spark: SparkSession, dictionary: DataFrame, limit: int = MAX_BROADCAST_TERMS
-):
-    """A column function that segments with a broadcast word set in a pandas UDF."""
-    ship_package(spark)
-    words = frozenset(_bounded_words(dictionary, limit))
-    max_len = max((len(w) for w in words), default=1)
-    shared = spark.sparkContext.broadcast(words)
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def cut_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cut = _cutter(shared.value, max_len)
-        for batch in batches:
-            yield batch.map(cut)
-
-    return cut_batches
-
-
-# --- The join path for dictionaries too large to broadcast -------------------------
-
-
-class JoinSegmenter:
-    """Segmentation by joining candidate substrings to the dictionary.
-
-    Every position of every text proposes the substrings starting there, up to
-    the longest word length; a join with the word table keeps those that are
-    words, and the longest per position is kept. The left-to-right cut then
-    runs per text as a higher-order ``aggregate`` over its positions, with the
-    same Latin-run, digit-run, white-space and single-character fallbacks. Both
-    the candidate table and the dictionary are shuffled on the substring, so
-    neither side has to fit in memory; adaptive execution splits hot words.
-    """
-
-    def __init__(self, dictionary: DataFrame):
-        self.words = dictionary_words(dictionary)
-        longest = self.words.agg(F.max(F.char_length("term")).alias("m")).first()["m"]
-        self.max_len = int(longest or 1)
-
-    def cut(self, texts: DataFrame, keys: list[str], text: str, name: str = "terms") -> DataFrame:
-        """``texts`` with an array column ``name`` of the terms of column ``text``.
-
-        ``keys`` must identify a row of ``texts``.
-        """
-        chars = F.regexp_extract_all(F.col(text), F.lit(r"(?s)."), 0)
-        spread = texts.select(*keys, chars.alias("_chars")).select(
-            *keys, F.posexplode("_chars").alias("_i", "_c"), F.size("_chars").alias("_n"), "_chars"
-        )
-        lengths = F.sequence(F.lit(1), F.least(F.lit(self.max_len), F.col("_n") - F.col("_i")))
-        candidates = spread.select(*keys, "_i", "_chars", F.explode(lengths).alias("_len")).select(
-            *keys, "_i", "_len", F.array_join(F.slice("_chars", F.col("_i") + 1, F.col("_len")), "").alias("term")
-        )
-        hits = candidates.join(self.words, "term", "left_semi")
-        best = hits.groupBy(*keys, "_i").agg(F.max("_len").alias("_len"))
-        per_text = best.groupBy(*keys).agg(
-            F.map_from_entries(F.collect_list(F.struct("_i", "_len"))).alias("_match")
-        )
-        joined = texts.join(per_text, keys, "left")
-        return joined.withColumn(name, _walk(F.col(text), F.col("_match"))).drop("_match")
-
-
-def _walk(text: Column, match: Column) -> Column:
-    """Cut ``text`` left to right, given the longest dictionary match per position."""
-    n = F.char_length(text)
-    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("terms"))
-
-    def step(acc, i):
-        hit = F.coalesce(F.try_element_at(match, i), F.lit(0))
-        rest = F.substring(text, i + 1, n)
-        latin = F.regexp_extract(rest, r"^\p{IsLatin}+", 0)
-        digits = F.regexp_extract(rest, r"^[0-9]+", 0)
-        ch = F.substring(text, i + 1, 1)
-
-        def take(length, piece):
-            return F.struct((i + length).alias("next"), F.array_append(acc["terms"], piece).alias("terms"))
-
-        decided = (
-            F.when(hit > 0, take(hit, F.substring(text, i + 1, hit)))
-            .when(F.char_length(latin) > 0, take(F.char_length(latin), latin))
-            .when(F.char_length(digits) > 0, take(F.char_length(digits), digits))
-            .when(ch.rlike(r"^" + ANY_WS + r"\z"), F.struct((i + 1).alias("next"), acc["terms"].alias("terms")))
-            .otherwise(take(F.lit(1), ch))
-        )
-        return F.when(i < acc["next"], acc).otherwise(decided)
-
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(positions, start, step)["terms"]
+        raise ValueError(f"the dictionary has more than {limit} distinct words")
+    return segment_pattern(r.term for r in rows)

@@ -147,15 +147,10 @@ def query_text(c: Column | str = "query") -> Column:
 def line_terms(clicks: DataFrame, pattern: str, keep: list[str] | None = None) -> DataFrame:
     """One row per term of each click's query, with its 0-based position ``pos``.
 
-    ``pattern`` is a cutter from ``segment.segmenter`` (a regex or a column
-    function). ``keep`` lists the click columns carried onto every term row.
+    ``pattern`` comes from ``segment.segmenter``. ``keep`` lists the click columns carried onto every term row.
     """
     keep = keep if keep is not None else ["log_file", "line_no", "user_id"]
-    if isinstance(pattern, seg.JoinSegmenter):
-        keyed = clicks.select(*sorted(set(keep) | {"log_file", "line_no"}), query_text("query").alias("_q"))
-        cut = pattern.cut(keyed, ["log_file", "line_no"], "_q", "_terms")
-        return cut.select(*keep, F.posexplode("_terms").alias("pos", "term"))
-    terms = seg.cut_terms(query_text("query"), pattern)
+    terms = seg.segment(query_text("query"), pattern)
     return clicks.select(*keep, F.posexplode(terms).alias("pos", "term"))
 
 

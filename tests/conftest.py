@@ -12,6 +12,7 @@ import tempfile
 
 import duckdb
 import pytest
+import regex
 from pyspark.sql import SparkSession
 
 
@@ -86,3 +87,21 @@ def normalized(rows) -> list[tuple]:
     """Rows as comparable tuples, sorted, with floats rounded and times as instants."""
     out = [tuple(_norm(x) for x in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+
+def python_cutter(words):
+    """The same left-to-right longest-match rule in plain Python."""
+    longest = max(map(len, words), default=1)
+
+    def cut(text):
+        out, i = [], 0
+        while i < len(text):
+            hits = [n for n in range(longest, 0, -1) if len(text[i : i + n]) == n and text[i : i + n] in words]
+            run = regex.compile(r"\p{Latin}+|[0-9]+").match(text, i)
+            end = i + hits[0] if hits else run.end() if run else i + 1
+            if hits or run or not text[i].isspace():
+                out.append(text[i:end])
+            i = end
+        return out
+
+    return cut

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from conftest import python_cutter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def test_dictionary_is_cleaned_before_use(spark):
 def test_size_guard_refuses_oversized_dictionary(spark):
     dictionary = spark.createDataFrame([(f"词{i}",) for i in range(20)], "term string")
     with pytest.raises(ValueError):
-        seg.dictionary_pattern(dictionary, limit=10)
+        seg.segmenter(dictionary, limit=10)
 
 
 ALPHABET = "安全卫士入门案例网abcXYZé0129 　.+[]"
@@ -65,7 +66,7 @@ ALPHABET = "安全卫士入门案例网abcXYZé0129 　.+[]"
     texts=st.lists(st.text(alphabet=ALPHABET, max_size=20), min_size=1, max_size=10),
 )
 def test_regex_cutter_matches_python_cutter(spark, words, texts):
-    cut = seg._cutter(frozenset(words), max((len(w) for w in words), default=1))
+    cut = python_cutter(set(words))
     assert cut_with_spark(spark, texts, words) == [cut(t) for t in texts]
 
 
@@ -83,18 +84,6 @@ def test_terms_rebuild_the_query_without_white_space(spark, small_tables):
     assert read_table(spark, small_tables, "term_dictionary").count() > 0
 
 
-def test_broadcast_cutter_agrees_with_regex(spark, small_tables):
-    from logtally.plans import search_log as sl
-    from logtally.sources.tables import read_table
-
-    dictionary = read_table(spark, small_tables, "term_dictionary")
-    raw, pattern = sl.load(spark, small_tables)
-    cutter = seg.segment_with_broadcast(spark, dictionary)
-    q = sl.query_text("query")
-    both = sl.valid_clicks(raw).select(seg.segment(q, pattern).alias("a"), cutter(q).alias("b"))
-    assert both.where(F.col("a") != F.col("b")).count() == 0
-
-
 def test_random_text_against_python_on_real_dictionary(spark, small_tables):
     from logtally.sources.tables import read_table
 
@@ -102,42 +91,13 @@ def test_random_text_against_python_on_real_dictionary(spark, small_tables):
     rng = random.Random(7)
     chars = "".join(sorted(set("".join(words))))[:300] + "abcXY019 　"
     texts = ["".join(rng.choice(chars) for _ in range(rng.randint(0, 40))) for _ in range(300)]
-    cut = seg._cutter(frozenset(words), max(map(len, words)))
+    cut = python_cutter(set(words))
     assert cut_with_spark(spark, texts, words) == [cut(t) for t in texts]
 
 
-def test_large_dictionaries_switch_to_the_broadcast_cutter(spark, monkeypatch):
-    words = SMALL_DICTIONARY + [f"词{i}" for i in range(30)]
-    dictionary = spark.createDataFrame([(w,) for w in words], "term string")
-    assert isinstance(seg.segmenter(dictionary), str)
-    monkeypatch.setattr(seg, "MAX_REGEX_TERMS", 10)
-    cutter = seg.segmenter(dictionary)
-    assert callable(cutter)
-    df = spark.createDataFrame([("360安全卫士词12网",)], "q string")
-    assert df.select(seg.cut_terms(F.col("q"), cutter).alias("t")).first().t == ["360", "安全卫士", "词12", "网"]
-
-
-def test_join_cutter_matches_regex_cutter(spark, small_tables, monkeypatch):
-    from logtally.plans import search_log as sl
-    from logtally.sources.tables import read_table
-
-    dictionary = read_table(spark, small_tables, "term_dictionary")
-    raw, pattern = sl.load(spark, small_tables)
-    clicks = sl.valid_clicks(raw)
-    monkeypatch.setattr(seg, "MAX_REGEX_TERMS", 10)
-    monkeypatch.setattr(seg, "MAX_BROADCAST_TERMS", 20)
-    joined = seg.segmenter(dictionary)
-    assert isinstance(joined, seg.JoinSegmenter)
-    by_regex = sorted(tuple(r) for r in sl.line_terms(clicks, pattern).collect())
-    by_join = sorted(tuple(r) for r in sl.line_terms(clicks, joined).collect())
-    assert by_join == by_regex
-
-
-def test_join_cutter_on_odd_texts(spark):
-    texts = ["[HanLP入门案例]", "360安全卫士", "安全网", "a b　c", "", "+.", "Ünïcode123", "安全卫"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, q string")
-    dictionary = spark.createDataFrame([(w,) for w in SMALL_DICTIONARY], "term string")
-    cut = seg.JoinSegmenter(dictionary).cut(df, ["k"], "q")
-    got = {r.k: list(r.terms) for r in cut.collect()}
-    expected = cut_with_spark(spark, texts, SMALL_DICTIONARY)
-    assert [got[i] for i in range(len(texts))] == expected
+def test_many_words_are_cut_alike(spark):
+    rng = random.Random(5)
+    han = [chr(0x4E00 + i) for i in range(4000)]
+    words = {"".join(rng.choices(han, k=rng.randint(1, 4))) for _ in range(30_000)}
+    texts = ["".join(rng.choices(han, k=30)) for _ in range(200)]
+    assert cut_with_spark(spark, texts, words) == [python_cutter(words)(t) for t in texts]

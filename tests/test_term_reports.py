@@ -7,6 +7,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from conftest import python_cutter
 
 from logtally.functions import segment as seg
 from logtally.plans import ingest, log_reports, search_log
@@ -19,7 +20,7 @@ EXCLUDED = {".", "+"}
 def lines(spark, small_tables):
     """Valid clicks with their terms, segmented in Python."""
     words = [r.term for r in seg.dictionary_words(read_table(spark, small_tables, "term_dictionary")).collect()]
-    cut = seg._cutter(frozenset(words), max(map(len, words)))
+    cut = python_cutter(set(words))
     clicks = search_log.valid_clicks(read_table(spark, small_tables, "query_log")).collect()
     out = []
     for c in clicks:
