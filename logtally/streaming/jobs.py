@@ -43,6 +43,8 @@ def read_landing(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
+        # Late files may keep old timestamps; without this they would be skipped.
+        .option("maxFileAge", "36500d")
         .parquet(folder)
     )
 
@@ -180,21 +182,17 @@ def word_count(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
     return latest_counts(out, ["word"])
 
 
-def minute_counts(
-    stream: DataFrame, folder: str, checkpoint: str, allowed_lateness: str = "7 days"
-) -> DataFrame:
+def minute_counts(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
     """Valid lines per calendar minute (log day plus HH:MM), late files included.
 
-    The event time of a line is its log day plus its query_time. A watermark of
-    ``allowed_lateness`` keeps each minute's count open for files that land that
-    much later and then lets its state go.
+    The event time of a line is its log day plus its query_time. Every
+    minute stays open, however late a file lands: a log day is 1,440 small counts.
     """
     valid = sl.valid_clicks(stream)
     seconds = F.unix_date("log_day").cast("long") * 86400 + tx.seconds_of_day("query_time")
     events = valid.select(F.timestamp_seconds(seconds).alias("event_time"))
     counts = (
-        events.withWatermark("event_time", allowed_lateness)
-        .groupBy(F.window("event_time", "1 minute").alias("w"))
+        events.groupBy(F.window("event_time", "1 minute").alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.unix_seconds(F.col("w.start")).alias("s"), "n")
         .select(
