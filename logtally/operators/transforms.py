@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 
 from logtally.functions.text import is_non_blank
 
-# A lookup table with at most this many rows is broadcast to every executor.
-MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -95,13 +92,11 @@ def filter_by_lookup(
     lookup: DataFrame | Iterable[str],
     lookup_col: str | None = None,
     keep_matches: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS,
 ) -> DataFrame:
     """Drop (or, with ``keep_matches``, keep only) rows whose value is in a lookup.
 
     A literal list becomes an ``IN`` set inside the plan. A lookup table is
-    broadcast when it has at most ``max_broadcast_rows`` rows; otherwise the join
-    is left to the optimizer, which shuffles both sides on the key.
+    joined; the optimizer picks the join from its size.
     """
     how = "left_semi" if keep_matches else "left_anti"
     if not isinstance(lookup, DataFrame):
@@ -110,6 +105,4 @@ def filter_by_lookup(
         return df.where(cond if keep_matches else ~F.coalesce(cond, F.lit(False)))
     lookup_col = lookup_col or c
     keys = lookup.select(F.col(lookup_col).alias("_lookup_key")).distinct()
-    small = keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    right = F.broadcast(keys) if small else keys
-    return df.join(right, F.col(c) == F.col("_lookup_key"), how)
+    return df.join(keys, F.col(c) == F.col("_lookup_key"), how)

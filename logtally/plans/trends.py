@@ -6,7 +6,7 @@ Both reports build on the valid clicks and the segmented terms of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.operators import layout
@@ -65,7 +65,8 @@ def term_trend_changes(terms: DataFrame, k: int = 20, days: int = 7) -> DataFram
     term count as 0), and ``change`` is the day's count minus that mean. Every
     occurrence is also sent forward to the next ``days`` days, so a day on which
     a term vanished still gets a row. Only days with a full trailing window
-    inside the log are ranked. Columns: kind ('rise' or 'fall'), rank, log_day,
+    inside the log are ranked, and each term once per kind, with its largest change
+    (the earliest of equals). Columns: kind ('rise' or 'fall'), rank, log_day,
     term, n, trailing_mean, change.
     """
     # The daily counts feed several branches; saving them once to the shared
@@ -89,8 +90,13 @@ def term_trend_changes(terms: DataFrame, k: int = 20, days: int = 7) -> DataFram
         (F.col("past") / days).alias("trailing_mean"),
         (F.col("n") - F.col("past") / days).alias("change"),
     )
-    rises = top_k(ranked_days, k, [F.col("change").desc(), F.col("log_day"), F.col("term")])
-    falls = top_k(ranked_days, k, [F.col("change").asc(), F.col("log_day"), F.col("term")])
+
+    def of_each_term(change: Column) -> DataFrame:
+        best = F.max_by(F.struct(*ranked_days.columns), F.struct(change, -F.unix_date("log_day"))).alias("best")
+        return ranked_days.groupBy("term").agg(best).select("best.*")
+
+    rises = top_k(of_each_term(F.col("change")), k, [F.col("change").desc(), F.col("log_day"), F.col("term")])
+    falls = top_k(of_each_term(-F.col("change")), k, [F.col("change").asc(), F.col("log_day"), F.col("term")])
     return rises.select(F.lit("rise").alias("kind"), "*").unionByName(
         falls.select(F.lit("fall").alias("kind"), "*")
     )

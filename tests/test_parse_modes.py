@@ -8,7 +8,7 @@ from logtally.plans import search_log as sl
 
 # Made-up log lines: two good ones, then broken ones of every kind.
 LINES = [
-    "00:00:20\t0011608324206603\t[360安全卫士]\t8 3\twww.site.example/a",
+    "07:41:09\t0000000000000417\t[天气abc]\t5 1\tnews.example/w",
     "23:59:59 0000000000000001 [ab] 1 2 url.example extra",
     "00:00:01 0000000000000002 [a 7 8 url.example",
     "00:00:01 0000000000000002 [a b] 7 8 url.example",

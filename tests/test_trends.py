@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+from conftest import python_cutter
+
 from logtally.functions import segment as seg
 from logtally.plans import search_log, trends
 from logtally.sources.tables import read_table
@@ -33,7 +35,7 @@ def test_query_reformulations(spark, small_tables):
 
 def test_term_trend_changes(spark, small_tables):
     words = [r.term for r in seg.dictionary_words(read_table(spark, small_tables, "term_dictionary")).collect()]
-    cut = seg._cutter(frozenset(words), max(map(len, words)))
+    cut = python_cutter(set(words))
     clicks = search_log.valid_clicks(read_table(spark, small_tables, "query_log")).collect()
     daily = Counter()
     for c in clicks:
@@ -51,11 +53,16 @@ def test_term_trend_changes(spark, small_tables):
             if n or past:
                 rows.append((day, t, n, past / 7, n - past / 7))
         day += dt.timedelta(days=1)
-    rises = sorted(rows, key=lambda r: (-r[4], r[0], r[1]))[:20]
-    falls = sorted(rows, key=lambda r: (r[4], r[0], r[1]))[:20]
+
+    def first_of_each_term(ordered):
+        return list({r[1]: r for r in reversed(ordered)}.values())
+
+    rises = sorted(first_of_each_term(sorted(rows, key=lambda r: (-r[4], r[0]))), key=lambda r: (-r[4], r[0], r[1]))[:20]
+    falls = sorted(first_of_each_term(sorted(rows, key=lambda r: (r[4], r[0]))), key=lambda r: (r[4], r[0], r[1]))[:20]
     got = trends.run_term_trend_changes(spark, small_tables).collect()
     got_rises = [(r.log_day, r.term, r.n) for r in sorted((r for r in got if r.kind == "rise"), key=lambda r: r["rank"])]
     got_falls = [(r.log_day, r.term, r.n) for r in sorted((r for r in got if r.kind == "fall"), key=lambda r: r["rank"])]
+    assert len({term for _, term, _ in got_rises}) == len(got_rises)
     assert got_rises == [(r[0], r[1], r[2]) for r in rises]
     assert got_falls == [(r[0], r[1], r[2]) for r in falls]
 

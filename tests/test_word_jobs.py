@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from logtally.plans import words
 from logtally.sources.tables import read_table
 
-FOUR_LINES = ["hello me you her", "hello you her", "hello her", "hello"]
-SYMBOL_LINES = ["hadoop spark # hadoop spark spark", "mapreduce ! spark spark hive !", "", ""]
+FOUR_LINES = ["fig plum fig", "", "plum fig kiwi", "fig plum"]
+SYMBOL_LINES = ["oak # elm oak", " ", "oak ! ash! $", "elm"]
 
 
 def lines_df(spark, texts):
@@ -21,13 +21,12 @@ def lines_df(spark, texts):
 
 def test_word_count_and_top_three(spark):
     counts = dict((r.word, r.n) for r in words.word_count(lines_df(spark, FOUR_LINES)).collect())
-    assert counts == {"hello": 4, "her": 3, "you": 2, "me": 1}
+    assert counts == {"fig": 4, "plum": 3, "kiwi": 1}
 
 
 def test_symbol_tally(spark):
     got = {(r.kind, r.word): r.n for r in words.symbol_tally_word_count(lines_df(spark, SYMBOL_LINES)).collect()}
-    assert got == {("word", "spark"): 5, ("word", "hadoop"): 2, ("word", "hive"): 1,
-                   ("word", "mapreduce"): 1, ("symbols", None): 3}
+    assert got == {("word", "oak"): 3, ("word", "elm"): 2, ("word", "ash!"): 1, ("symbols", None): 3}
     none = {(r.kind, r.word): r.n for r in words.symbol_tally_word_count(lines_df(spark, ["a b"])).collect()}
     assert none[("symbols", None)] == 0
 
