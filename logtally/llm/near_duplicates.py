@@ -15,14 +15,15 @@ Large groups of copies never become all their pairs:
 * in every bucket the members are first compared with one leader, the member with the
   most company over all its buckets, so that most of a group is linked by one pair each;
 * only then are the pairs compared that are still in different components, and only
-  those with enough shingles in common, which the join itself tests.
+  those whose numbers of shared shingles allow the similarity.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,8 @@ SIMILARITY = 0.8
 #: With similarity s, two texts agree on a sketch with probability s**DRAWN; over all
 #: sketches a pair at 0.8 is missed once in a million.
 SKETCHES, DRAWN = 20, 3
+#: Texts of a bucket that one task compares with as many others.
+TILE_TEXTS = 1024
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**63, (SKETCHES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -178,6 +181,56 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.mapInArrow(align, "a bigint, b bigint")
 
 
+def _similar_in_buckets(members: DataFrame) -> DataFrame:
+    """The similar pairs (a, b) of each bucket that are in different components.
+
+    A bucket is dealt out to tiles of bounded size, and every two tiles are compared in
+    one task, so that a very large bucket becomes many tasks and only similar pairs
+    leave them.
+    """
+
+    def compare(rows: pa.Table) -> list[tuple[int, int]]:
+        ids, n, common, part = (rows[c].to_numpy() for c in ("doc_id", "n", "common", "part"))
+        sketch = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+        texts = [x.values.to_numpy().view(np.uint64) for x in rows["shingles"]]
+        own, same, i = rows["is_low"].to_numpy(), rows["low"][0] == rows["high"][0], rows["i"][0].as_py()
+        others = np.flatnonzero(own if same else ~own)
+        found = []
+        for x in np.flatnonzero(own):
+            y = others[others > x] if same else others
+            need = SIMILARITY / (1 + SIMILARITY) * (n[x] + n[y]) - 1e-6
+            y = y[(part[y] != part[x]) & (np.minimum(common[x], common[y]) >= need)]
+            # Each pair once: in the first bucket that both are in.
+            y = y[(sketch[y] == sketch[x]).argmax(axis=1) == i]
+            found += [(int(ids[x]), int(ids[k])) for k in y if ordered_overlap(texts[x], texts[k])]
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            table = pa.Table.from_batches([batch]) if batch else None
+            if held is not None:
+                table = pa.concat_tables([held, table]) if table else held
+            if table is None or not len(table):
+                continue
+            keys = np.stack([table[c].to_numpy() for c in group])
+            starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])).tolist()
+            # The last group may go on in the next batch.
+            ends = [*starts[1:], len(table)] if batch is None else starts[1:]
+            found = [p for a, b in zip(starts, ends) if b - a > 1 for p in compare(table.slice(a, b - a))]
+            held = table.slice(starts[-1]) if batch else None
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    group = ["i", "key", "low", "high"]
+    own = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    return (
+        dealt.select("i", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     (F.col("own") <= F.col("other")).alias("is_low"), "doc_id", "n", "common", "part", "sketch", "shingles")
+        .repartition(*group).sortWithinPartitions(*group).mapInArrow(run, "a bigint, b bigint")
+    )
+
+
 def near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
     """The near-duplicate class of every document.
 
@@ -221,25 +274,12 @@ def near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
 
     # What is left: pairs of one bucket in different components.
     labelled = members.join(first.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component_id", "doc_id"))
-    split = labelled.groupBy("i", "key").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least < most")
-    open_ = labelled.join(stored(split.select("i", "key"), f"{folder}/split"), ["i", "key"])
-    open_ = stored(open_.join(shingled, "doc_id").join(classes.select("doc_id", "sketch"), "doc_id"), f"{folder}/open")
-    fields = ("doc_id", "n", "common", "part", "shingles", "sketch")
-    side = {c: open_.select("i", "key", *[F.col(x).alias(f"{c}_{x}") for x in fields]) for c in "ab"}
-    agreed = F.zip_with("a_sketch", "b_sketch", lambda x, y: x == y)
-    need = SIMILARITY / (1 + SIMILARITY) * (F.col("a_n") + F.col("b_n")) - 1e-6
-    rest = (
-        side["a"].join(side["b"], ["i", "key"])
-        .filter(
-            (F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_part") != F.col("b_part"))
-            & (F.least("a_common", "b_common") >= need)
-            # In the first bucket they share, and with enough shingles in common.
-            & (F.array_position(agreed, F.lit(True)) == F.col("i") + 1)
-            & (F.size(F.array_intersect("a_shingles", "b_shingles")) >= need)
-        )
-        .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
-    )
-    links = first_links.union(stored(_similar(stored(rest, f"{folder}/rest"), shingled), f"{folder}/more_links"))
+    split = labelled.groupBy("i", "key").agg(
+        F.min("part").alias("least"), F.max("part").alias("most"), F.ceil(F.count(F.lit(1)) / TILE_TEXTS).alias("tiles")
+    ).filter("least < most")
+    open_ = labelled.join(stored(split.select("i", "key", "tiles"), f"{folder}/split"), ["i", "key"])
+    open_ = open_.join(shingled, "doc_id").join(classes.select("doc_id", "sketch"), "doc_id")
+    links = first_links.union(stored(_similar_in_buckets(open_), f"{folder}/more_links").distinct())
     parts = components(links, f"{folder}/components").withColumnRenamed("id", "first_id")
 
     of_words = classes.select("words", "n", F.col("doc_id").alias("first_id")).join(parts, "first_id", "left").select(
