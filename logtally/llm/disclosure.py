@@ -135,7 +135,10 @@ def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundin
     )
     pairs = stored(pairs, f"{folder}/pairs")
     holders = found.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
-    holders = stored(holders.join(pairs.select("term").distinct(), "term", "left_semi"), f"{folder}/holders")
+    # Common terms stand in most documents. With a stored table on the other side, the
+    # join has no fixed partitions to keep and may broadcast it or split such terms.
+    candidates = stored(pairs.select("term").distinct(), f"{folder}/candidates")
+    holders = stored(holders.join(candidates, "term", "left_semi"), f"{folder}/holders")
     values = mentions.select("value", "doc_id").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     terms = holders.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     n = F.lit(float(max(found.select("doc_id").count(), 2)))
@@ -145,7 +148,7 @@ def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundin
         pairs.join(values, "value").join(terms, "term")
         .filter((rare > 0) & (disclosure >= threshold)).select("term").distinct()
     )
-    return holders.join(disclosing, "term", "left_semi")
+    return holders.join(stored(disclosing, f"{folder}/disclosing"), "term", "left_semi")
 
 
 def sanitisable_documents(
