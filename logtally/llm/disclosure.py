@@ -133,22 +133,21 @@ def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundin
         .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("surroundings"))
         .filter(F.col("surroundings") >= surroundings)
     )
-    pairs = stored(pairs, f"{folder}/pairs")
-    holders = found.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
-    # Common terms stand in most documents. With a stored table on the other side, the
-    # join has no fixed partitions to keep and may broadcast it or split such terms.
-    candidates = stored(pairs.select("term").distinct(), f"{folder}/candidates")
-    holders = stored(holders.join(candidates, "term", "left_semi"), f"{folder}/holders")
     values = mentions.select("value", "doc_id").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    terms = holders.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     n = F.lit(float(max(found.select("doc_id").count(), 2)))
     rare = F.log(n / F.col("with_value"))
-    disclosure = F.log(F.col("together") * n / (F.col("with_value") * F.col("with_term"))) / rare
-    disclosing = (
-        pairs.join(values, "value").join(terms, "term")
-        .filter((rare > 0) & (disclosure >= threshold)).select("term").distinct()
+    # The disclosure falls as more documents hold the term, so each term has a greatest
+    # number of documents up to which it discloses some value. Comparing that number
+    # takes one row per term; common terms are counted but never listed by document.
+    most = F.log(F.col("together") * n / F.col("with_value")) - threshold * rare
+    limits = (
+        stored(pairs, f"{folder}/pairs").join(values, "value").filter(rare > 0)
+        .groupBy("term").agg(F.max(most).alias("most"))
     )
-    return holders.join(stored(disclosing, f"{folder}/disclosing"), "term", "left_semi")
+    held = found.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
+    frequencies = held.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    disclosing = frequencies.join(stored(limits, f"{folder}/limits"), "term").filter(F.log("with_term") <= F.col("most") + 1e-12)
+    return held.join(stored(disclosing.select("term"), f"{folder}/disclosing"), "term", "left_semi")
 
 
 def sanitisable_documents(
