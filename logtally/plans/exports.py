@@ -1,16 +1,17 @@
 """Partition control and export jobs over the raw tables.
 
 Exports write through ``pyarrow.fs``, so the same code reaches a local, HDFS or
-object-store folder. Every partition writes to a temporary name and then moves
-the finished file to a name fixed by its partition index; a retried task
-therefore replaces, rather than adds to, what an earlier attempt wrote.
+object-store folder. Every task attempt writes files of its own, and only those of
+finished attempts are read back: a retried task neither adds rows nor leaves half ones.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,105 +22,93 @@ from pyspark.sql import functions as F
 
 from logtally.deploy import ship_package
 from logtally.operators import layout
+from logtally.operators.transforms import map_partitions
 from logtally.plans import search_log as sl
 from logtally.session import new_run_dir
-from logtally.sinks.side_effects import for_each_partition, for_each_row
+from logtally.sinks.side_effects import for_each_partition
 from logtally.sources.tables import read_table
 
-TEXT_LINE_SCHEMA = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
+#: Arrow batches that share one Parquet row group.
+ROW_GROUP_BATCHES = 20
 
 
-class PartitionFileWriter:
-    """One Parquet file per partition, committed by a move when the partition ends."""
-
-    def __init__(self, folder: str, schema: pa.Schema):
-        self.folder = folder
-        self.schema = schema
-
-    def __enter__(self):
-        self.fs, root = pafs.FileSystem.from_uri(self.folder)
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        self.final = f"{root}/part-{pid:05d}.parquet"
-        self.tmp = f"{root}/_tmp-{pid:05d}-{uuid.uuid4().hex}.parquet"
-        self.fs.create_dir(root, recursive=True)
-        self.stream = self.fs.open_output_stream(self.tmp)
-        self.writer = pq.ParquetWriter(self.stream, self.schema)
-        return self
-
-    def write_rows(self, rows: list[Row]) -> None:
-        columns = {name: [r[name] for r in rows] for name in self.schema.names}
-        self.writer.write_table(pa.table(columns, schema=self.schema))
-
-    def __exit__(self, exc_type, exc, tb):
-        self.writer.close()
-        self.stream.close()
-        if exc_type is None:
-            self.fs.move(self.tmp, self.final)
-        else:
-            self.fs.delete_file(self.tmp)
-        return False
+def export_per_partition(df: DataFrame, folder: str) -> list[str]:
+    """Write each non-empty partition to one Parquet file; the names of the finished files."""
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = (b for b in batches if b.num_rows)
+        first = next(filled, None)
+        if first is None:
+            return
+        filesystem, root = pafs.FileSystem.from_uri(folder)
+        filesystem.create_dir(root, recursive=True)
+        name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.parquet"
+        with filesystem.open_output_stream(f"{root}/{name}") as out, pq.ParquetWriter(out, first.schema) as writer:
+            for group in batched(chain([first], filled), ROW_GROUP_BATCHES):
+                writer.write_table(pa.Table.from_batches(group))
+        yield pa.RecordBatch.from_arrays([pa.array([name])], names=["file"])
 
-def export_per_partition(df: DataFrame, folder: str, schema: pa.Schema, batch_size: int = 1000) -> None:
-    """Write each non-empty partition through one writer, in batches of rows."""
     ship_package(df.sparkSession)
-
-    def open_writer():
-        return PartitionFileWriter(folder, schema)
-
-    def write_batch(writer: PartitionFileWriter, rows: list[Row]) -> None:
-        writer.write_rows(rows)
-
-    for_each_partition(df, open_writer, write_batch, batch_size)
+    return [r["file"] for r in map_partitions(df, write, "file string").collect()]
 
 
 def run_export_per_partition(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Export text_lines partition by partition and return the rows read back."""
     folder = folder or new_run_dir(spark, "export_per_partition")
-    lines = layout.spread(read_table(spark, tables, "text_lines"))
-    export_per_partition(lines, folder, TEXT_LINE_SCHEMA)
-    return spark.read.schema("path string, line_no bigint, line string").parquet(f"{folder}/part-*.parquet")
+    lines = layout.spread(read_table(spark, tables, "text_lines").select("path", "line_no", "line"))
+    files = export_per_partition(lines, folder)
+    if not files:
+        return spark.createDataFrame([], lines.schema)
+    return spark.read.schema(lines.schema).parquet(*[f"{folder}/{name}" for name in files])
 
 
-def json_line_sender(folder: str) -> Callable[[Row], None]:
-    """A per-row side effect: append the row as a JSON line to its task's file.
+class JsonLineSender:
+    """Sends rows as JSON lines to one file per task, named when the task has sent all.
 
-    Each task attempt has its own file, so concurrent tasks never share one.
+    Spark ignores names that start with an underscore, so unfinished files are not read.
     """
 
-    def send(row: Row) -> None:
-        ctx = TaskContext.get()
-        name = f"rows-{ctx.stageId()}-{ctx.partitionId():05d}-{ctx.attemptNumber()}.jsonl"
-        filesystem, root = pafs.FileSystem.from_uri(folder)
-        filesystem.create_dir(root, recursive=True)
-        record = json.dumps(row.asDict(), default=str, ensure_ascii=False) + "\n"
-        with filesystem.open_append_stream(f"{root}/{name}") as out:
-            out.write(record.encode("utf-8"))
+    def __init__(self, folder: str):
+        self.filesystem, self.root = pafs.FileSystem.from_uri(folder)
+        self.name = f"rows-{TaskContext.get().partitionId():05d}.jsonl"
+        self.unfinished = f"{self.root}/_{uuid.uuid4().hex}-{self.name}"
 
-    return send
+    def __enter__(self) -> JsonLineSender:
+        self.out = self.filesystem.open_output_stream(self.unfinished)
+        return self
 
+    def send(self, row: Row) -> None:
+        self.out.write((json.dumps(row.asDict(), default=str, ensure_ascii=False) + "\n").encode("utf-8"))
 
-def export_rows_each(clicks: DataFrame, send: Callable[[Row], None]) -> None:
-    """Run ``send`` once per click row on the executors."""
-    ship_package(clicks.sparkSession)
-    for_each_row(clicks, send)
+    def __exit__(self, kind, error, trace) -> None:
+        self.out.close()
+        if kind is None:
+            self.filesystem.move(self.unfinished, f"{self.root}/{self.name}")
 
 
-def run_export_rows_each(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Send every parsed click as a JSON line and return what arrived.
+def export_rows_each(rows: DataFrame, open_sender: Callable[[], AbstractContextManager]) -> None:
+    """Send every row on its own through ``send(row)`` of a sender opened once per task."""
 
-    Rows sent twice by a retried task are recognised by (log_file, line_no).
-    """
+    def send_all(sender: JsonLineSender, batch: list[Row]) -> None:
+        for row in batch:
+            sender.send(row)
+
+    ship_package(rows.sparkSession)
+    for_each_partition(rows, open_sender, send_all)
+
+
+def run_export_rows_each(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Send every parsed click as a JSON line and return what arrived."""
     folder = folder or new_run_dir(spark, "export_rows_each")
     clicks = sl.valid_clicks(layout.spread(read_table(spark, tables, "query_log")))
-    clicks = clicks.withColumn("log_day", F.col("log_day").cast("string"))
-    export_rows_each(clicks, json_line_sender(folder))
+    filesystem, root = pafs.FileSystem.from_uri(folder)
+    filesystem.create_dir(root, recursive=True)
+    export_rows_each(clicks.withColumn("log_day", F.col("log_day").cast("string")), lambda: JsonLineSender(folder))
     schema = (
         "log_file string, line_no bigint, log_day date, query_time string, user_id string, "
         "query string, result_rank int, click_rank int, click_url string"
     )
-    return spark.read.schema(schema).json(folder).dropDuplicates(["log_file", "line_no"])
+    return spark.read.schema(schema).json(folder)
 
 
 def run_repartition_table(spark: SparkSession, tables: str, n: int = 9) -> DataFrame:

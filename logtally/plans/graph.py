@@ -8,9 +8,10 @@ round every query holds the smallest query text of its component.
 Queries are numbered in sort order first, so labels are 64-bit ids: a round is
 two joins on the edge table and two keyed minimum aggregates on fixed-width
 values, all partial (hash) aggregates, so a URL clicked from many queries (a
-hot key) sends one minimum per task. Every round's labels are written as a table in the shared
-folder and read back, so the plan does not grow with the number of rounds and a
-lost executor only repeats the current round; the number of changed labels is
+hot key) sends one minimum per task. The labels of URLs and queries are written as
+tables in the shared folder and read back: the plan does not grow with the number of
+rounds, a lost executor only repeats the current step, and adaptive execution can split
+a hot key in the joins, which it does not where a join side is a fresh aggregate; the number of changed labels is
 observed on that same write. Rounds continue until no label changes; labels only
 decrease, so this ends after at most the component diameter in rounds, and
 pointer jumping (a query adopting its label's label) makes it far fewer.
@@ -31,26 +32,31 @@ def click_edges(clicks: DataFrame) -> DataFrame:
     return clicks.select(sl.query_text("query").alias("q"), F.col("click_url").alias("u")).distinct()
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back."""
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_queries(edges: DataFrame, folder: str) -> DataFrame:
     """Each query with the smallest query of its component: q, label.
 
     ``folder`` receives the numbered queries, the edge table and one label table
     per round.
     """
-    spark = edges.sparkSession
     # Number the queries in sort order: after a range-partitioned sort, ids that
     # grow within each partition and with the partition index follow the order
     # of the texts, so the smallest id of a component is its smallest query.
     numbered = edges.select("q").distinct().orderBy("q").withColumn("qid", F.monotonically_increasing_id())
-    numbered.write.mode("error").parquet(f"{folder}/queries")
-    queries = spark.read.schema("q string, qid bigint").parquet(f"{folder}/queries")
-    edges.join(queries, "q").select("qid", "u").write.mode("error").parquet(f"{folder}/edges")
-    links = spark.read.schema("qid bigint, u string").parquet(f"{folder}/edges")
+    queries = _written(numbered, f"{folder}/queries")
+    links = _written(edges.join(queries, "q").select("qid", "u"), f"{folder}/edges")
 
     labels = queries.select("qid", F.col("qid").alias("label"))
     rounds = 0
     while True:
-        url_labels = links.join(labels, "qid").groupBy("u").agg(F.min("label").alias("label"))
+        url_labels = _written(
+            links.join(labels, "qid").groupBy("u").agg(F.min("label").alias("label")), f"{folder}/url_labels_{rounds:04d}"
+        )
         pulled = links.join(url_labels, "u").groupBy("qid").agg(F.min("label").alias("pulled"))
         step = labels.join(pulled, "qid", "left").select(
             "qid",
@@ -66,10 +72,8 @@ def connected_queries(edges: DataFrame, folder: str) -> DataFrame:
         )
         changes = Observation(f"label_changes_{rounds}")
         path = f"{folder}/labels_{rounds:04d}"
-        nxt.observe(changes, F.count_if(F.col("label") != F.col("old")).alias("changed")).select(
-            "qid", "label"
-        ).write.mode("error").parquet(path)
-        labels = spark.read.schema("qid bigint, label bigint").parquet(path)
+        counted = nxt.observe(changes, F.count_if(F.col("label") != F.col("old")).alias("changed"))
+        labels = _written(counted.select("qid", "label"), path)
         rounds += 1
         if changes.get["changed"] == 0:
             break
@@ -79,8 +83,8 @@ def connected_queries(edges: DataFrame, folder: str) -> DataFrame:
 
 def query_clusters(clicks: DataFrame, folder: str) -> DataFrame:
     """Per distinct query text: its cluster (smallest query text) and cluster size."""
-    labels = connected_queries(click_edges(clicks), folder)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_queries"))
+    labels = _written(connected_queries(click_edges(clicks), folder), f"{folder}/clusters")
+    sizes = _written(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_queries")), f"{folder}/sizes")
     return labels.join(sizes, "label").select(
         F.col("q").alias("query_text"), F.col("label").alias("cluster"), "cluster_queries"
     )

@@ -273,48 +273,20 @@ def approx_heavy_terms(terms: DataFrame, share: float = 0.001) -> DataFrame:
     return counts.where(F.col("n_estimate") >= total.scalar() * F.lit(share))
 
 
-def term_pairs(line_terms: DataFrame, k: int = 20, seed_terms: int = 200) -> DataFrame:
-    """The k pairs of distinct terms found together in the most lines, exactly.
-
-    A pair cannot occur in more lines than either of its terms. Pairs are
-    therefore only formed among terms whose line count reaches a threshold: the
-    line count of the ``seed_terms``-th most common term. If the k-th pair found
-    reaches that threshold, no pair with a rarer term can enter the ranking;
-    otherwise the search is repeated with the k-th pair's count as threshold,
-    which is exact by the same argument. Each line's pairs come from the sorted
-    set of its frequent terms, so no line pairs terms it does not hold.
+def term_pairs(clicks: DataFrame, pattern: str, k: int = 20) -> DataFrame:
+    """The k pairs of distinct terms found together in the most lines.
+
+    Each line's pairs come from its own sorted set of terms, so the log is read once and
+    the shuffle carries at most one count per pair and task.
     """
-    per_line = line_terms.select("log_file", "line_no", "term").distinct()
-    line_freq = per_line.groupBy("term").agg(_count().alias("lines"))
-    seed = top_k(line_freq, seed_terms, [F.col("lines").desc(), F.col("term")], None)
-    floor_rows = seed.agg(F.min("lines").alias("m")).collect()
-    threshold = floor_rows[0]["m"] if floor_rows and floor_rows[0]["m"] is not None else 1
-
-    def ranked(th: int) -> DataFrame:
-        frequent = line_freq.where(F.col("lines") >= th).select("term")
-        kept = per_line.join(frequent, "term", "left_semi")
-        sets = kept.groupBy("log_file", "line_no").agg(F.array_sort(F.collect_list("term")).alias("t"))
-        pairs = sets.select(
-            F.explode(
-                F.flatten(
-                    F.transform(
-                        "t",
-                        lambda a, i: F.transform(
-                            F.slice("t", i + 2, F.size("t")), lambda b: F.struct(a.alias("term_a"), b.alias("term_b"))
-                        ),
-                    )
-                )
-            ).alias("p")
-        ).select("p.term_a", "p.term_b")
-        counts = pairs.groupBy("term_a", "term_b").agg(_count().alias("lines"))
-        return top_k(counts, k, [F.col("lines").desc(), F.col("term_a"), F.col("term_b")])
-
-    result = ranked(threshold)
-    rows = result.collect()
-    if len(rows) < k or rows[-1]["lines"] < threshold:
-        floor = rows[-1]["lines"] if len(rows) == k else 1
-        result = ranked(max(1, min(threshold, floor)))
-    return result
+    terms = F.array_except(seg.segment(sl.query_text("query"), pattern), F.array(*map(F.lit, sl.EXCLUDED_TERMS)))
+
+    def with_later(a: Column, i: Column) -> Column:
+        return F.transform(F.slice("t", i + 2, F.size("t")), lambda b: F.struct(a.alias("term_a"), b.alias("term_b")))
+
+    pairs = clicks.select(F.array_sort(terms).alias("t")).select(F.inline(F.flatten(F.transform("t", with_later))))
+    counts = pairs.groupBy("term_a", "term_b").agg(_count().alias("lines"))
+    return top_k(counts, k, [F.col("lines").desc(), F.col("term_a"), F.col("term_b")])
 
 
 # --- Sessions ------------------------------------------------------------------------
@@ -591,7 +563,8 @@ def run_unknown_terms(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_term_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """The k pairs of distinct terms found together in the most lines, exactly."""
-    return term_pairs(terms_of(spark, tables, ["log_file", "line_no"]))
+    pattern = seg.segmenter(read_table(spark, tables, "term_dictionary"))
+    return term_pairs(clicks_of(spark, tables), pattern)
 
 
 def run_user_sessions(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.sources.tables import read_table
 
-# Ids are cut into buckets of 2**BUCKET_BITS consecutive values for gap finding.
-BUCKET_BITS = 16
+# Gap finding joins 2**LEVEL_BITS neighbouring blocks at a time; the levels cover 64-bit ids.
+LEVEL_BITS, LEVELS = 16, 4
 
 
 def student_age_stats(students: DataFrame) -> DataFrame:
@@ -38,46 +40,28 @@ def dedupe_student_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many keys are ordered by one window in a single task.
-SINGLE_TASK_KEYS = 1_000_000
-
-
-def with_successor(keys: DataFrame, bits: int = BUCKET_BITS, single_task_keys: int = SINGLE_TASK_KEYS) -> DataFrame:
-    """Each distinct key ``k`` with ``next_k``, the next larger key (NULL for the largest).
-
-    A table of at most ``single_task_keys`` keys is ordered by one window.
-    Larger tables are cut into buckets of 2**bits consecutive values: a window
-    partitioned by bucket pairs keys inside a bucket, and the last key of a
-    bucket is paired with the first key of the next non-empty bucket, found by
-    the same method on the (much smaller) table of buckets with wider buckets,
-    so no step orders more than a bounded number of rows in one task.
-    """
-    if keys.limit(single_task_keys + 1).count() <= single_task_keys:
-        return keys.select("k", F.lead("k").over(Window.orderBy("k")).alias("next_k"))
-    bucketed = keys.withColumn("b", F.shiftright("k", min(bits, 63)))
-    within = bucketed.select(
-        "k", "b", F.lead("k").over(Window.partitionBy("b").orderBy("k")).alias("next_k")
-    )
-    firsts = bucketed.groupBy("b").agg(F.min("k").alias("lo"))
-    next_bucket = with_successor(firsts.select(F.col("b").alias("k")), bits + BUCKET_BITS, single_task_keys)
-    next_lo = next_bucket.join(
-        firsts.select(F.col("b").alias("next_k"), F.col("lo").alias("next_lo")), "next_k", "left"
-    ).select(F.col("k").alias("b"), "next_lo")
-    return within.join(next_lo, "b", "left").select("k", F.coalesce("next_k", "next_lo").alias("next_k"))
-
-
-def id_gaps(ids: DataFrame, col: str = "id", single_task_keys: int = SINGLE_TASK_KEYS) -> DataFrame:
+def id_gaps(ids: DataFrame, col: str = "id") -> DataFrame:
     """Runs of ids absent between the smallest and largest id.
 
-    Each id is paired with the next larger id (``with_successor``); pairs more
-    than one apart give a gap. Columns: gap_from, gap_to, missing.
+    Every id starts as a block of its own. At each level, neighbouring blocks below one
+    parent are compared and the room between them is a gap; then each parent becomes one
+    block from its first to its last id. So no window orders more than 2**LEVEL_BITS
+    blocks, whatever the number of ids. Columns: gap_from, gap_to, missing.
     """
-    keys = ids.select(F.col(col).alias("k")).where(F.col("k").isNotNull()).distinct()
-    pairs = with_successor(keys, BUCKET_BITS, single_task_keys).where(F.col("next_k") - F.col("k") > 1)
-    return pairs.select(
-        (F.col("k") + 1).alias("gap_from"),
-        (F.col("next_k") - 1).alias("gap_to"),
-        (F.col("next_k") - F.col("k") - 1).alias("missing"),
+    k = F.col(col).cast("long")
+    blocks = ids.where(k.isNotNull()).groupBy(k.alias("block")).agg(F.min(k).alias("first"), F.max(k).alias("last"))
+    gaps = []
+    for level in range(1, LEVELS + 1):
+        # The last parent holds negative and positive ids alike.
+        parent = F.shiftright("block", LEVEL_BITS) if level < LEVELS else F.lit(0).cast("long")
+        blocks = blocks.select(parent.alias("block"), "first", "last")
+        following = F.lead("first").over(Window.partitionBy("block").orderBy("first"))
+        gaps.append(blocks.select("last", following.alias("following")).where(F.col("following") - F.col("last") > 1))
+        blocks = blocks.groupBy("block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return reduce(DataFrame.union, gaps).select(
+        (F.col("last") + 1).alias("gap_from"),
+        (F.col("following") - 1).alias("gap_to"),
+        (F.col("following") - F.col("last") - 1).alias("missing"),
     )
 
 

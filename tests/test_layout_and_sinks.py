@@ -110,3 +110,25 @@ def test_exports_return_each_row_once(spark, small_tables):
     lines = read_table(spark, small_tables, "text_lines")
     assert back.count() == lines.count()
     assert back.select("path", "line_no").distinct().count() == lines.count()
+
+
+def test_exports_of_empty_tables(spark, small_tables):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ("text_lines", "query_log"):
+        read_table(spark, small_tables, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+    assert exports.run_export_per_partition(spark, folder).count() == 0
+    assert exports.run_export_rows_each(spark, folder).count() == 0
+
+
+def test_exports_ignore_files_of_unfinished_tasks(spark, tiny_tables):
+    # Truncated files made up for the test, as a task leaves them when it dies while writing.
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(f"{folder}/part-00000-dead.parquet", "w") as out:
+        out.write("PAR1")
+    lines = read_table(spark, tiny_tables, "text_lines").count()
+    assert exports.run_export_per_partition(spark, tiny_tables, folder).count() == lines
+    folder_of_rows = tempfile.mkdtemp(prefix="run-")
+    with open(f"{folder_of_rows}/_dead-rows-00000.jsonl", "w") as out:
+        out.write('{"log_file": "quer')
+    sent = exports.run_export_rows_each(spark, tiny_tables, folder_of_rows)
+    assert sent.count() > 0 and sent.where("log_file is null").count() == 0

@@ -197,15 +197,14 @@ def test_folds_on_an_empty_table(spark):
     assert tuple(rt.ratings_mean(empty).first()) == (0, 0.0, None)
 
 
-def test_id_gaps_when_ids_are_bucketed_at_every_level(spark):
+def test_id_gaps_between_blocks_of_every_level(spark):
     import random
 
     from logtally.plans import students
 
     rng = random.Random(3)
-    ids = sorted(set(rng.randrange(0, 1 << 40) for _ in range(300)) | set(range(70_000, 70_050)) | {5, 6, 8})
+    ids = sorted(set(rng.randrange(0, 1 << 40) for _ in range(300)) | set(range(70_000, 70_050)) | {5, 6, 8, -3, -(1 << 50), 1 << 62})
     df = spark.createDataFrame([(i,) for i in ids], "id long")
     expected = [(a + 1, b - 1, b - a - 1) for a, b in zip(ids, ids[1:]) if b - a > 1]
-    for limit in (10, 1_000_000):
-        got = sorted(tuple(r) for r in students.id_gaps(df, single_task_keys=limit).collect())
-        assert got == expected
+    assert sorted(tuple(r) for r in students.id_gaps(df.union(df)).collect()) == expected
+    assert students.id_gaps(df.limit(0)).count() == 0
