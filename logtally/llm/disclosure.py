@@ -45,7 +45,7 @@ KINDS = [*PATTERNS, "term"]
 TERM = r"[\p{L}\p{N}]{3,}"
 #: Characters on each side of a value whose words may disclose it.
 NEARBY_CHARACTERS = 60
-#: Different surroundings that a value and a term must share.
+#: Documents with different surroundings that a value and a term must share.
 MIN_SURROUNDINGS = 3
 MAX_DISCLOSURE = 0.9
 
@@ -119,21 +119,28 @@ def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundin
         before = F.substring(F.col("text"), first + 1, s["start"] - first)
         return F.concat_ws(" ", before, F.substring(F.col("text"), s["end"] + 1, F.lit(NEARBY_CHARACTERS)))
 
+    # Numbers tell apart the documents that share an id.
+    valued = stored(
+        found.filter(F.size("spans") > 0).select(F.monotonically_increasing_id().alias("document"), "text", "spans"),
+        f"{folder}/valued",
+    )
+    # One row per document and value, however often the document repeats it.
     mentions = stored(
-        found.filter(F.size("spans") > 0)
-        .select("doc_id", F.explode(F.transform("spans", lambda s: F.struct(s["value"].alias("value"), around(s).alias("near")))).alias("m"))
-        .select("doc_id", "m.value", F.xxhash64("m.near").alias("surrounding"), _terms(F.col("m.near")).alias("terms")),
+        valued.select("document", "text", F.explode("spans").alias("s"))
+        .select("document", "s.value", around(F.col("s")).alias("near"))
+        .groupBy("document", "value").agg(F.sort_array(F.collect_set("near")).alias("near"))
+        .select("value", F.xxhash64("near").alias("surrounding"), _terms(F.array_join("near", " ")).alias("terms")),
         f"{folder}/mentions",
     )
     # First one row per pair and surrounding, then per pair: a passage copied into
     # very many documents is one row before it is counted.
     pairs = (
-        mentions.select("value", "surrounding", "doc_id", F.explode("terms").alias("term"))
-        .groupBy("value", "term", "surrounding").agg(F.count_distinct("doc_id").alias("n"))
+        mentions.select("value", "surrounding", F.explode("terms").alias("term"))
+        .groupBy("value", "term", "surrounding").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("surroundings"))
         .filter(F.col("surroundings") >= surroundings)
     )
-    values = mentions.select("value", "doc_id").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    values = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     n = F.lit(float(max(found.select("doc_id").count(), 2)))
     rare = F.log(n / F.col("with_value"))
     # The disclosure falls as more documents hold the term, so each term has a greatest

@@ -164,6 +164,14 @@ def test_terms_that_disclose_a_value_are_hidden(spark, folder):
     assert out[20] == texts[20]
 
 
+def test_a_value_repeated_in_one_document_is_no_evidence(spark, folder):
+    long = " ".join(f"{prose(i, 15)} Zorblax z@q.example {prose(i + 50, 15)}" for i in range(5))
+    texts = [long, f"{prose(90, 30)} Zorblax", *[prose(i, 30) for i in range(100, 140)]]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    out = {r.doc_id: r.text for r in disclosure.sanitised_documents(docs, folder).collect()}
+    assert out == dict(enumerate([long.replace("z@q.example", "[EMAIL]"), *texts[1:]]))
+
+
 def test_token_counts_equal_the_library():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
