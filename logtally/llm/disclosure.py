@@ -12,9 +12,10 @@ is the share of the information in v that t gives away, 1 when t never occurs wi
 v. Terms at or above a threshold are hidden as well, wherever they occur: a number is
 generalised to [NUMBER], a capitalised word to [NAME], other words are removed.
 
-Only terms close to a value, in enough different surroundings, are candidates. So
-the table of pairs stays linear in the number of values found, and copies of one
-passage are no evidence.
+A value and a term occur together in every document that holds both, however far
+apart. They must do so in enough documents with different surroundings: copies of one
+passage are no evidence. A value in fewer documents than that discloses nothing, so
+pairs are only made for the values that recur.
 """
 
 from __future__ import annotations
@@ -43,8 +44,10 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 
 TERM = r"[\p{L}\p{N}]{3,}"
-#: Characters on each side of a value whose words may disclose it.
+#: Surroundings are so many characters on each side of a value, and so many words from
+#: a term towards the value.
 NEARBY_CHARACTERS = 60
+NEARBY_WORDS = 8
 #: Documents with different surroundings that a value and a term must share.
 MIN_SURROUNDINGS = 3
 MAX_DISCLOSURE = 0.9
@@ -109,6 +112,24 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
+def _terms_towards(text: Column, start: Column) -> Column:
+    """Array of (term, next): each term of a text once, with a hash of the words that
+    follow it in the direction of the value at ``start``."""
+    words = lambda t: F.regexp_extract_all(F.lower(t), F.lit(TERM), F.lit(0))
+
+    def placed(w: Column, before: Column) -> Column:
+        def one(term: Column, i: Column) -> Column:
+            step = F.when(i < before, 1).otherwise(-1)
+            near = [F.get(w, i + step * k) for k in range(1, NEARBY_WORDS + 1)]
+            return F.struct(term.alias("term"), F.xxhash64(*near).alias("next"))
+
+        return F.array_sort(F.transform(w, one))
+
+    # Of a repeated term, the least hash stands for all its places.
+    first = lambda all_: F.filter(all_, lambda t, i: (i == 0) | (F.get(all_, i - 1)["term"] != t["term"]))
+    return once(words(text), lambda w: once(F.size(words(F.substring(text, F.lit(1), start))), lambda b: once(placed(w, b), first)))
+
+
 def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundings: int) -> DataFrame:
     """Terms that disclose a value, with each document that holds them: doc_id, term.
 
@@ -127,20 +148,25 @@ def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundin
     # One row per document and value, however often the document repeats it.
     mentions = stored(
         valued.select("document", "text", F.explode("spans").alias("s"))
-        .select("document", "s.value", around(F.col("s")).alias("near"))
-        .groupBy("document", "value").agg(F.sort_array(F.collect_set("near")).alias("near"))
-        .select("value", F.xxhash64("near").alias("surrounding"), _terms(F.array_join("near", " ")).alias("terms")),
+        .select("document", "s.value", "s.start", F.xxhash64(around(F.col("s"))).alias("near"))
+        .groupBy("document", "value")
+        .agg(F.min("start").cast("int").alias("start"), F.xxhash64(F.sort_array(F.collect_set("near"))).alias("near")),
         f"{folder}/mentions",
     )
+    values = stored(
+        mentions.groupBy("value").agg(F.count(F.lit(1)).alias("with_value")).filter(F.col("with_value") >= surroundings),
+        f"{folder}/values",
+    )
+    recurring = stored(mentions.join(values, "value", "left_semi"), f"{folder}/recurring")
     # First one row per pair and surrounding, then per pair: a passage copied into
     # very many documents is one row before it is counted.
     pairs = (
-        mentions.select("value", "surrounding", F.explode("terms").alias("term"))
-        .groupBy("value", "term", "surrounding").agg(F.count(F.lit(1)).alias("n"))
+        valued.select("document", "text").join(recurring, "document")
+        .select("value", "near", F.explode(_terms_towards(F.col("text"), F.col("start"))).alias("t"))
+        .groupBy("value", "t.term", F.xxhash64("near", "t.next").alias("surrounding")).agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("surroundings"))
         .filter(F.col("surroundings") >= surroundings)
     )
-    values = mentions.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     n = F.lit(float(max(found.select("doc_id").count(), 2)))
     rare = F.log(n / F.col("with_value"))
     # The disclosure falls as more documents hold the term, so each term has a greatest

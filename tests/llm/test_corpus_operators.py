@@ -172,6 +172,26 @@ def test_a_value_repeated_in_one_document_is_no_evidence(spark, folder):
     assert out == dict(enumerate([long.replace("z@q.example", "[EMAIL]"), *texts[1:]]))
 
 
+def test_terms_far_from_a_value_are_hidden(spark, folder):
+    footer = "Questions about this report and all others before it are answered by the office at z@q.example on every day of the week but Sunday, as ever."
+    passage = f"{prose(800, 20)} Quuxly {prose(801, 20)} q@q.example {prose(802, 40)}"
+    texts = [f"Report by Zorblax\n{prose(i, 60)}\n{footer}" for i in range(6)]
+    texts += [f"{prose(i, 30)} {passage} {prose(i + 50, 30)}" for i in range(200, 206)]
+    texts += [f"{prose(i, 30)} report by {footer.replace('z@q.example', 'night')}" for i in range(300, 340)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    out = {r.doc_id: r.text for r in disclosure.sanitised_documents(docs, folder).collect()}
+    assert all(out[i] == texts[i].replace("Zorblax", "[NAME]").replace("z@q.example", "[EMAIL]") for i in range(6))
+    # Copies of one passage are no evidence.
+    assert all(out[i] == texts[i].replace("q@q.example", "[EMAIL]") for i in range(6, len(texts)))
+
+
+def test_terms_near_a_value_only_sometimes_are_hidden(spark, folder):
+    texts = [f"Zorblax {prose(i, 1 if i < 3 else 60)} z@q.example {prose(i + 50, 20)}" for i in range(23)]
+    docs = spark.createDataFrame([*enumerate([*texts, *[prose(i, 9) for i in range(100, 900)]])], "doc_id bigint, text string")
+    out = disclosure.sanitised_documents(docs, folder).filter("doc_id < 23").collect()
+    assert all(r.text.startswith("[NAME] ") for r in out)
+
+
 def test_token_counts_equal_the_library():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
