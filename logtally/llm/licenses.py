@@ -1,19 +1,21 @@
 """License scans by an exact set-similarity join.
 
-Fixed phrases are found where their words stand consecutively. Besides, every line of
-every text is compared with templates of license notices: a line matches when it holds
-at least ``CONTAINMENT`` of a template's distinct words. The join finds all such lines
-without comparing each line with each template:
+Fixed phrases are found where their words stand consecutively. Besides, every block of
+consecutive words, across line breaks, is compared with templates of license notices.
+A block is ``BLOCK_LENGTH`` times as long as the template and matches when it holds at
+least ``CONTAINMENT`` of the template's distinct words. The join finds all such blocks
+without comparing each block with each template:
 
-* words are ordered by how many documents hold them, rarest first. A line that matches
+* words are ordered by how many documents hold them, rarest first. A block that matches
   must share a word with the template's prefix, its first few words in that order, so
-  only lines with a prefix word become candidates;
-* a line with fewer template words than the match needs is dropped (length filter);
-* a shared word so late in both orders that too few words follow is no candidate
-  either (positional filter).
-
-The templates are an argument of fixed size, so their index is broadcast. Lines travel
-only as the few template words they hold.
+  only the surroundings of prefix words become candidates;
+* surroundings with fewer template words than the match needs are dropped (length
+  filter);
+* only words from the prefix word on count for that, because the rarest shared word
+  finds the block as well (positional filter).
+
+The templates are an argument of fixed size, so their index is broadcast. Texts travel
+only as the surroundings of prefix words.
 """
 
 from __future__ import annotations
@@ -48,8 +50,10 @@ TEMPLATES = [
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
-#: Share of a template's distinct words that a line must hold.
+#: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.9
+#: Words of a block for each word of the template: others may stand in between.
+BLOCK_LENGTH = 2
 
 
 def words_of(text: Column) -> Column:
@@ -90,34 +94,44 @@ def words_by_rarity(documents: DataFrame, templates: list[tuple[str, str]]) -> l
     return sorted(known, key=lambda w: (counts.get(w, 0), w))
 
 
-def matching_lines(documents: DataFrame, templates: list[tuple[str, str]], threshold: float = CONTAINMENT) -> DataFrame:
-    """Every (line, template) at or above the threshold: doc_id, line_no, label, containment."""
+def matching_blocks(documents: DataFrame, templates: list[tuple[str, str]], threshold: float = CONTAINMENT) -> DataFrame:
+    """Blocks at or above the threshold: doc_id, label, containment.
+
+    One row per template and prefix word in a matching block, with the best block
+    around that word.
+    """
     order = words_by_rarity(documents, templates)
     index = []
-    for template, (label, text) in enumerate(templates):
+    for label, text in templates:
         ranked = sorted(set(text.split(" ")), key=order.index)
         need = math.ceil(threshold * len(ranked) - 1e-9)
         for place in range(len(ranked) - need + 1):
-            index.append((ranked[place], place, template, label, ranked, need))
+            index.append((ranked[place], label, BLOCK_LENGTH * len(text.split(" ")), ranked, ranked[place:], need))
     prefixes = documents.sparkSession.createDataFrame(
-        index, "word string, place int, template int, label string, template_words array<string>, need int"
+        index, "word string, label string, length int, template_words array<string>, later_words array<string>, need int"
     )
-    fewest = min(i[-1] for i in index)
-    starts = F.array(*[F.lit(w) for w in sorted({i[0] for i in index})])
-    lines = documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-    # The template words of each line, in the same order as those of the templates.
-    ranked = F.array_intersect(F.array(*map(F.lit, order)), words_of(F.col("line")))
-    held = lines.select("doc_id", "line_no", F.explode(F.array(ranked)).alias("held")).filter(
-        (F.size("held") >= fewest) & F.arrays_overlap("held", starts)
+    starts = sorted({i[0] for i in index})
+    longest = max(i[2] for i in index)
+    texts = documents.select("doc_id", F.explode(F.array(words_of(F.col("text")))).alias("words")).filter(
+        F.arrays_overlap("words", F.array(*map(F.lit, starts)))
     )
-    shared = held.select("doc_id", "line_no", "held", F.posexplode("held").alias("line_place", "word"))
-    left = F.least(F.size("template_words") - F.col("place"), F.size("held") - F.col("line_place"))
-    overlap = F.size(F.array_intersect("held", "template_words"))
+    first = F.greatest(F.col("at") - longest + 1, F.lit(0))
+    near = texts.select("doc_id", "words", F.posexplode("words").alias("at", "word")).filter(F.col("word").isin(starts)).select(
+        "doc_id", "word", (F.col("at") - first).alias("at"), F.slice("words", first + 1, F.col("at") - first + longest).alias("near")
+    )
+
+    def shared(start: Column, length: Column, words: str) -> Column:
+        return F.size(F.array_intersect(F.slice("near", start + 1, length), F.col(words)))
+
+    # The blocks that hold the prefix word start from here up to the word itself.
+    start = F.greatest(F.col("at") - F.col("length") + 1, F.lit(0))
+    best = F.array_max(F.transform(F.sequence(start, F.col("at")), lambda s: shared(s, F.col("length"), "template_words")))
     return (
-        shared.join(F.broadcast(prefixes), "word")
-        .filter((F.size("held") >= F.col("need")) & (left >= F.col("need")))
-        .filter(overlap >= F.col("need"))
-        .select("doc_id", "line_no", "label", (overlap / F.size("template_words")).alias("containment"))
+        near.join(F.broadcast(prefixes), "word")
+        .filter(shared(start, F.col("at") - start + F.col("length"), "later_words") >= F.col("need"))
+        .select("doc_id", "label", "need", "template_words", F.explode(F.array(best)).alias("overlap"))
+        .filter(F.col("overlap") >= F.col("need"))
+        .select("doc_id", "label", (F.col("overlap") / F.size("template_words")).alias("containment"))
     )
 
 
@@ -133,7 +147,7 @@ def scanned_documents(documents: DataFrame, folder: str, templates: list[tuple[s
     """
     texts = documents.select("doc_id", "text")
     notices = stored(
-        matching_lines(texts, templates).groupBy("doc_id")
+        matching_blocks(texts, templates).groupBy("doc_id")
         .agg(F.collect_set("label").alias("notices"), F.max("containment").alias("containment")),
         f"{folder}/notices",
     ).withColumnRenamed("doc_id", "found_id")

@@ -120,12 +120,12 @@ def test_license_scan_equals_all_comparisons(spark, folder):
     for r in licenses.scanned_documents(docs, folder).collect():
         text = (texts[r.doc_id][1] or "").lower()
         words, labels, score = split(text), set(), 0.0
-        for line in text.split("\n"):
-            for label, template in licenses.TEMPLATES:
-                t = set(template.split())
-                if len(t & set(split(line))) >= math.ceil(licenses.CONTAINMENT * len(t) - 1e-9):
-                    labels.add(label)
-                    score = max(score, len(t & set(split(line))) / len(t))
+        for label, template in licenses.TEMPLATES:
+            t, length = set(template.split()), 2 * len(template.split())
+            best = max(len(t & set(words[i : i + length])) for i in range(max(len(words), 1)))
+            if best >= math.ceil(licenses.CONTAINMENT * len(t) - 1e-9):
+                labels.add(label)
+                score = max(score, best / len(t))
         at = [(i, v) for p, v in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
         base = {v for _, v in at}
         starts = [i for i, _ in at]
@@ -135,6 +135,20 @@ def test_license_scan_equals_all_comparisons(spark, folder):
         )
 
 
+def test_license_notices_run_across_lines(spark, folder):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted",
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not",
+    }
+    scattered = " ".join(f"{w} {prose(i, 40)}" for i, w in enumerate("this is free and software released into the public domain".split()))
+    texts = [*[f"{prose(i, 50)}\n{t}\n{prose(i + 9, 50)}" for i, t in enumerate(notices.values())], scattered]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.labels for r in licenses.scanned_documents(docs, folder).collect()}
+    assert [got[i] for i in range(5)] == [*notices, ""]
+
+
 def luhn(digits: str) -> bool:
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
