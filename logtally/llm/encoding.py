@@ -20,8 +20,8 @@ SLICE_BYTES = 8 << 20
 REMEMBERED_WORDS = 1_000_000
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive runs of texts, each of about SLICE_BYTES or one longer text.
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive runs of texts, each of about ``size`` bytes or one longer text.
 
     Yields (index of the first text, texts); missing texts are empty.
     """
@@ -30,7 +30,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     at = 0
     while at < len(texts):
         before = ends[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        end = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield at, texts.slice(at, end - at)
         at = end
 
