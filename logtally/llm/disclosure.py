@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.expressions import once, total
+from logtally.llm.expressions import chunks_of, once, part, running, total
 from logtally.llm.storage import stored
 from logtally.session import new_run_dir
 from logtally.sources.tables import read_table
@@ -36,8 +36,9 @@ PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     # [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+), parts at most 255
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    # [0-9]([ -]?[0-9])+, 14 to 19 digits with a right check digit
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    # [0-9]([ -]?[0-9])+, 14 to 19 digits with a right check digit. Other runs can't be
+    # cards, so only whole runs of that length match.
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     # \+[0-9][ ().0-9-]+[0-9], 10 to 15 digits
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
@@ -79,15 +80,13 @@ def matches(text: Column, pattern: Column, kind: int) -> Column:
     def placed(found: Column) -> Column:
         between = F.split(text, pattern)
         pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: F.struct(m.alias("m"), b.alias("b")))
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-        def add(state: Column, p: Column) -> Column:
-            begin = state["at"] + F.char_length(p["b"])
+        def step(at: Column, p: Column) -> tuple[Column, Column]:
+            begin = at + F.char_length(p["b"])
             end = begin + F.char_length(p["m"])
-            span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["m"].alias("value"))
-            return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+            return end, F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["m"].alias("value"))
 
-        return F.aggregate(pairs, start, add, lambda s: s["spans"])
+        return running(pairs, F.lit(0).cast("long"), step, SPAN)
 
     none = F.array().cast(f"array<{SPAN}>")
     return once(F.regexp_extract_all(text, pattern, F.lit(0)), lambda f: F.when(F.size(f) == 0, none).otherwise(placed(f)))
@@ -112,22 +111,23 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def _terms_towards(text: Column, start: Column) -> Column:
-    """Array of (term, next): each term of a text once, with a hash of the words that
-    follow it in the direction of the value at ``start``."""
-    words = lambda t: F.regexp_extract_all(F.lower(t), F.lit(TERM), F.lit(0))
+def _placed_terms(text: Column) -> Column:
+    """Array of (term, start, ahead, behind): all terms of a text with hashes of the words
+    after and before them."""
 
-    def placed(w: Column, before: Column) -> Column:
-        def one(term: Column, i: Column) -> Column:
-            step = F.when(i < before, 1).otherwise(-1)
-            near = [F.get(w, i + step * k) for k in range(1, NEARBY_WORDS + 1)]
-            return F.struct(term.alias("term"), F.xxhash64(*near).alias("next"))
+    def one(spans: Column) -> Column:
+        near = lambda i, step: F.xxhash64(*[F.lower(F.get(spans, i + step * k)["value"]) for k in range(1, NEARBY_WORDS + 1)])
+        return F.transform(
+            spans, lambda s, i: F.struct(F.lower(s["value"]).alias("term"), s["start"].alias("start"), near(i, 1).alias("ahead"), near(i, -1).alias("behind"))
+        )
+
+    return once(matches(text, F.lit(TERM), len(PATTERNS)), one)
 
-        return F.array_sort(F.transform(w, one))
 
-    # Of a repeated term, the least hash stands for all its places.
-    first = lambda all_: F.filter(all_, lambda t, i: (i == 0) | (F.get(all_, i - 1)["term"] != t["term"]))
-    return once(words(text), lambda w: once(F.size(words(F.substring(text, F.lit(1), start))), lambda b: once(placed(w, b), first)))
+def plain_value(span: Column) -> Column:
+    """A value without what may differ between two ways to write it."""
+    numbers = span["kind"].isin(KINDS.index("card"), KINDS.index("phone"))
+    return F.when(numbers, F.regexp_replace(span["value"], "[^0-9]", "")).otherwise(F.lower(span["value"]))
 
 
 def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundings: int) -> DataFrame:
@@ -135,10 +135,15 @@ def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundin
 
     ``found`` has doc_id, text and spans.
     """
-    def around(s: Column) -> Column:
-        first = F.greatest(s["start"] - NEARBY_CHARACTERS, F.lit(0))
-        before = F.substring(F.col("text"), first + 1, s["start"] - first)
-        return F.concat_ws(" ", before, F.substring(F.col("text"), s["end"] + 1, F.lit(NEARBY_CHARACTERS)))
+    def mentioned(spans: Column, chunks: Column) -> Column:
+        """Each value with a hash of the text around it."""
+
+        def one(s: Column) -> Column:
+            first = F.greatest(s["start"] - NEARBY_CHARACTERS, F.lit(0).cast("long"))
+            near = F.concat_ws(" ", part(chunks, first, s["start"] - first), part(chunks, s["end"], F.lit(NEARBY_CHARACTERS)))
+            return F.struct(plain_value(s).alias("value"), s["start"].alias("start"), F.xxhash64(near).alias("near"))
+
+        return F.transform(spans, one)
 
     # Numbers tell apart the documents that share an id.
     valued = stored(
@@ -147,10 +152,9 @@ def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundin
     )
     # One row per document and value, however often the document repeats it.
     mentions = stored(
-        valued.select("document", "text", F.explode("spans").alias("s"))
-        .select("document", "s.value", "s.start", F.xxhash64(around(F.col("s"))).alias("near"))
+        valued.select("document", F.explode(once(chunks_of(F.col("text")), lambda c: mentioned(F.col("spans"), c))).alias("s")).select("document", "s.*")
         .groupBy("document", "value")
-        .agg(F.min("start").cast("int").alias("start"), F.xxhash64(F.sort_array(F.collect_set("near"))).alias("near")),
+        .agg(F.min("start").alias("start"), F.xxhash64(F.sort_array(F.collect_set("near"))).alias("near")),
         f"{folder}/mentions",
     )
     values = stored(
@@ -158,29 +162,40 @@ def disclosing_terms(found: DataFrame, folder: str, threshold: float, surroundin
         f"{folder}/values",
     )
     recurring = stored(mentions.join(values, "value", "left_semi"), f"{folder}/recurring")
-    # First one row per pair and surrounding, then per pair: a passage copied into
-    # very many documents is one row before it is counted.
+    n = float(max(found.select("doc_id").count(), 2))
+    # A term together with a value wherever the value stands has the disclosure
+    # log(with_term / n) / log(with_value / n). So terms in more documents than this disclose
+    # no value, and those in too few lack surroundings; neither is paired with any.
+    widest = values.agg(F.max("with_value")).first()[0] or 0
+    most_documents = n ** (1 - threshold) * widest**threshold * (1 + 1e-9)
+    held = found.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
+    frequencies = stored(
+        held.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).filter(F.col("with_term").between(surroundings, most_documents)),
+        f"{folder}/frequencies",
+    )
+    # Every text is split once, however many values it holds.
+    terms = (
+        valued.join(recurring.select("document").distinct(), "document", "left_semi")
+        .select("document", F.explode(_placed_terms(F.col("text"))).alias("t")).select("document", "t.*")
+        .join(frequencies.select("term"), "term", "left_semi").withColumnRenamed("start", "term_start")
+    )
+    towards = F.when(F.col("term_start") < F.col("start"), F.col("ahead")).otherwise(F.col("behind"))
+    # One row per document, then per surrounding, then per pair: a passage copied into
+    # very many documents is one row before it is counted. Of a repeated term, the
+    # least hash stands for all its places.
     pairs = (
-        valued.select("document", "text").join(recurring, "document")
-        .select("value", "near", F.explode(_terms_towards(F.col("text"), F.col("start"))).alias("t"))
-        .groupBy("value", "t.term", F.xxhash64("near", "t.next").alias("surrounding")).agg(F.count(F.lit(1)).alias("n"))
+        stored(terms, f"{folder}/placed_terms").join(recurring, "document")
+        .groupBy("value", "term", "document").agg(F.min(towards).alias("next"), F.first("near").alias("near"))
+        .groupBy("value", "term", F.xxhash64("near", "next").alias("surrounding")).agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("surroundings"))
         .filter(F.col("surroundings") >= surroundings)
     )
-    n = F.lit(float(max(found.select("doc_id").count(), 2)))
-    rare = F.log(n / F.col("with_value"))
-    # The disclosure falls as more documents hold the term, so each term has a greatest
-    # number of documents up to which it discloses some value. Comparing that number
-    # takes one row per term; common terms are counted but never listed by document.
-    most = F.log(F.col("together") * n / F.col("with_value")) - threshold * rare
-    limits = (
-        stored(pairs, f"{folder}/pairs").join(values, "value").filter(rare > 0)
-        .groupBy("term").agg(F.max(most).alias("most"))
+    rare = F.log(F.lit(n) / F.col("with_value"))
+    disclosure = F.log(F.col("together") * n / (F.col("with_value") * F.col("with_term"))) / rare
+    disclosing = (
+        pairs.join(values, "value").join(frequencies, "term").filter((rare > 0) & (disclosure >= threshold - 1e-12)).select("term").distinct()
     )
-    held = found.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
-    frequencies = held.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    disclosing = frequencies.join(stored(limits, f"{folder}/limits"), "term").filter(F.log("with_term") <= F.col("most") + 1e-12)
-    return held.join(stored(disclosing.select("term"), f"{folder}/disclosing"), "term", "left_semi")
+    return held.join(stored(disclosing, f"{folder}/disclosing"), "term", "left_semi")
 
 
 def sanitisable_documents(
@@ -239,22 +254,22 @@ def personal_data(documents: DataFrame, folder: str) -> DataFrame:
 
 def sanitised(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced; of overlapping spans the first is named."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     term = (
         lambda v: F.when(v.rlike("^[0-9]+$"), "[NUMBER]").when(v.rlike(r"^\p{Lu}"), "[NAME]").otherwise("")
     )
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in PATTERNS])
 
-    def add(state: Column, s: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        name = F.when(s["start"] < state["at"], "").when(s["kind"] < len(PATTERNS), F.get(names, s["kind"])).otherwise(term(s["value"]))
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.concat(state["parts"], F.array(kept, name)).alias("parts"),
-        )
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        name = F.when(s["start"] < at, "").when(s["kind"] < len(PATTERNS), F.get(names, s["kind"])).otherwise(term(s["value"]))
+        kept = F.struct(at.alias("from"), F.greatest(s["start"] - at, F.lit(0).cast("long")).alias("n"), name.alias("name"))
+        return F.greatest(at, s["end"]), kept
+
+    def cut(parts: Column, chunks: Column) -> Column:
+        texts = F.transform(parts, lambda p: F.concat(part(chunks, p["from"], p["n"]), p["name"]))
+        return F.concat(F.array_join(texts, ""), F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.char_length(text)))
 
-    whole = F.aggregate(spans, start, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) == 0, text).otherwise(whole)
+    parts = running(spans, F.lit(0).cast("long"), step, "struct<from:bigint,n:bigint,name:string>")
+    return F.when(F.size(spans) == 0, text).otherwise(once(parts, lambda p: once(chunks_of(text), lambda c: cut(p, c))))
 
 
 def sanitised_documents(documents: DataFrame, folder: str) -> DataFrame:

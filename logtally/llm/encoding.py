@@ -16,14 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once by one task, and distinct words whose ids it remembers.
-SLICE_BYTES = 8 << 20
-REMEMBERED_WORDS = 1_000_000
+SLICE_BYTES = 4 << 20
+REMEMBERED_WORDS = 500_000
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive runs of texts, each of about ``size`` bytes or one longer text.
 
-    Yields (index of the first text, texts); missing texts are empty.
+    Yields (index of the first text, texts); missing texts are empty. After the last one,
+    memory that Arrow no longer uses goes back to the system: Python workers outlive
+    their tasks, and what they hold on to would add to the needs of all later stages.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
@@ -33,6 +35,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         end = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield at, texts.slice(at, end - at)
         at = end
+    pa.default_memory_pool().release_unused()
 
 
 class Encoder:

@@ -1,26 +1,27 @@
 """Near-duplicate documents by order MinHash.
 
-A text is its sequence of five-word shingles, each labelled with its occurrence number.
-A sketch draws the few shingles with the smallest hashes and keeps them in text order;
-texts that agree on a sketch are candidates. Two texts are near-duplicates when a banded
-alignment keeps at least ``SIMILARITY`` of all their shingles: the longest run of common
-shingles in the same order, near the diagonal, over the number of different shingles. So
-the test notices edits and moved text alike.
+A text is its sequence of word pairs, each labelled with its occurrence number. A sketch
+draws the few pairs with the smallest hashes and keeps them in text order; texts that
+agree on a sketch are candidates. Two texts are near-duplicates when the words that both
+have in the same order are at least ``SIMILARITY`` of all their different words, which
+allows every ninth word to be replaced, wherever it stands. So the test notices edits
+and moved text alike.
+
+The words in common are found by a banded alignment: the longest run of common
+three-word shingles in the same order, near the diagonal, and between these the longest
+common subsequence of the few words there.
 
 Large groups of copies never become all their pairs:
 
 * texts of equal words are one class, compared once;
-* a text with too few shingles in common with all candidates together is similar to
-  none of them, however many candidates it has. Random edits leave such texts alone;
 * in every bucket the members are first compared with one leader, the member with the
   most company over all its buckets, so that most of a group is linked by one pair each;
 * only then are the pairs compared that are still in different components, and only
-  those whose numbers of shared shingles allow the similarity.
+  those whose numbers of each word allow the similarity.
 """
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
@@ -39,11 +40,14 @@ from logtally.llm.storage import stored
 from logtally.session import new_run_dir
 from logtally.sources.tables import read_table
 
-SHINGLE_WORDS = 5
+#: Shorter shingles in sketches, because an edit destroys as many as they have words.
+SKETCH_WORDS, ANCHOR_WORDS = 2, 3
 SIMILARITY = 0.8
-#: With similarity s, two texts agree on a sketch with probability s**DRAWN; over all
-#: sketches a pair at 0.8 is missed once in a million.
+#: Two texts that share a part s of their word pairs agree on a sketch with probability
+#: s**DRAWN. With every ninth word replaced s is 0.65, and one such pair in 650 is missed.
 SKETCHES, DRAWN = 20, 3
+#: Kinds of words that are counted before two texts are aligned.
+WORD_KINDS = 128
 #: Texts of a bucket that one task compares with as many others.
 TILE_TEXTS = 1024
 
@@ -70,14 +74,14 @@ def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     return [hashes[w[present[w]]] for w in (which[a:b] for a, b in zip(offsets[:-1], offsets[1:]))]
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """Occurrence-labelled shingle hashes in text order; a short text is one shingle."""
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Occurrence-labelled hashes of ``size`` words each in text order; a short text is one shingle."""
     if not len(words):
         return words
-    n = max(len(words) - SHINGLE_WORDS + 1, 1)
+    n = max(len(words) - size + 1, 1)
     out = np.zeros(n, np.uint64)
     with np.errstate(over="ignore"):
-        for k in range(min(SHINGLE_WORDS, len(words))):
+        for k in range(min(size, len(words))):
             out = _scramble(out + words[k : k + n] * np.uint64(2 * k + 3))
         order = np.argsort(out, kind="stable")
         ranked = out[order]
@@ -107,23 +111,66 @@ def sketches(labelled: np.ndarray) -> np.ndarray:
     return out
 
 
-def ordered_overlap(a: np.ndarray, b: np.ndarray) -> int:
-    """Shingles that a banded alignment keeps, 0 if too few for the similarity."""
-    need = math.ceil(SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b)) - 1e-9)
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    # A path that keeps ``need`` shingles never leaves this band.
-    inside = np.abs(at_a - at_b) <= max(len(a), len(b)) - need
-    at_a, at_b = at_a[inside], at_b[inside]
-    if len(at_a) < need:
-        return 0
-    at_b = at_b[np.argsort(at_a)]
-    if (np.diff(at_b) > 0).all():
-        return len(at_b)
+def rising(values: np.ndarray) -> np.ndarray:
+    """Places of a longest increasing subsequence."""
+    if (np.diff(values) > 0).all():
+        return np.arange(len(values))
     ends: list[int] = []
-    for x in at_b.tolist():
+    at: list[int] = []
+    before = [-1] * len(values)
+    for i, x in enumerate(values.tolist()):
         k = bisect_left(ends, x)
         ends[k : k + 1] = [x]
-    return len(ends) if len(ends) >= need else 0
+        at[k : k + 1] = [i]
+        before[i] = at[k - 1] if k else -1
+    out = [at[-1]]
+    while before[out[-1]] >= 0:
+        out.append(before[out[-1]])
+    return np.array(out[::-1])
+
+
+def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest common subsequence, one bit for each word of ``a``."""
+    places: dict[int, int] = {}
+    for i, x in enumerate(a.tolist()):
+        places[x] = places.get(x, 0) | 1 << i
+    every = (1 << len(a)) - 1
+    open_ = every
+    for x in b.tolist():
+        if hit := open_ & places.get(x, 0):
+            open_ = (open_ + hit | open_ - hit) & every
+    return len(a) - open_.bit_count()
+
+
+def least_common(n: int | np.ndarray, m: int | np.ndarray) -> float | np.ndarray:
+    """Words that texts of n and m words must share to be similar."""
+    return SIMILARITY / (1 + SIMILARITY) * (n + m) - 1e-6
+
+
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether a banded alignment of two texts' words reaches the similarity."""
+    need = least_common(len(a), len(b))
+    if min(len(a), len(b)) < need:
+        return False
+    _, at_a, at_b = np.intersect1d(shingles(a, ANCHOR_WORDS), shingles(b, ANCHOR_WORDS), assume_unique=True, return_indices=True)
+    # An alignment that keeps enough words never leaves this band.
+    inside = np.abs(at_a - at_b) <= max(len(a), len(b)) - need
+    order = np.argsort(at_a[inside])
+    at_a, at_b = at_a[inside][order], at_b[inside][order]
+    if len(at_a):
+        chain = rising(at_b)
+        at_a, at_b = at_a[chain], at_b[chain]
+    # Each anchor keeps its first word; the words between two anchors are aligned.
+    starts_a, starts_b = np.append(-1, at_a) + 1, np.append(-1, at_b) + 1
+    ends_a, ends_b = np.append(at_a, len(a)), np.append(at_b, len(b))
+    common, left = len(at_a), np.minimum(ends_a - starts_a, ends_b - starts_b)
+    possible = common + int(left.sum())
+    for k in np.flatnonzero(left):
+        if possible < need:
+            return False
+        own = common_subsequence(a[starts_a[k] : ends_a[k]], b[starts_b[k] : ends_b[k]])
+        common, possible = common + own, possible - int(left[k]) + own
+    return common >= need
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -131,16 +178,18 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
-    """doc_id, n (shingles), words (a hash of all words) and sketch (one hash each)."""
+    """doc_id, n (words), words (a hash of all in order) and sketch (one hash each)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
-                labelled = [shingles(w) for w in word_hashes(texts)]
-                whole = np.array([_scramble(np.array([np.bitwise_xor.reduce(s) + np.uint64(len(s))]))[0] if len(s) else 0 for s in labelled], np.uint64)
-                all_sketches = np.concatenate([sketches(s) for s in labelled])
+                words = word_hashes(texts)
+                with np.errstate(over="ignore"):
+                    placed = [_scramble(w + np.arange(len(w), dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) for w in words]
+                whole = np.array([np.bitwise_xor.reduce(w) if len(w) else 0 for w in placed], np.uint64)
+                all_sketches = np.concatenate([sketches(shingles(w, SKETCH_WORDS)) for w in words])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.array([len(s) for s in labelled], pa.int64()), _signed(whole),
+                    [batch.column(0).slice(at, len(texts)), pa.array([len(w) for w in words], pa.int64()), _signed(whole),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * SKETCHES), _signed(all_sketches))],
                     names=["doc_id", "n", "words", "sketch"],
                 )
@@ -148,20 +197,20 @@ def _sketched(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sketch, "doc_id bigint, n bigint, words bigint, sketch array<bigint>")
 
 
-def _shingled(documents: DataFrame) -> DataFrame:
-    """doc_id and its labelled shingles."""
+def _worded(documents: DataFrame) -> DataFrame:
+    """doc_id and hashes of its words in order."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
-                labelled = [shingles(w) for w in word_hashes(texts)]
-                ends = np.cumsum([0, *map(len, labelled)]).astype(np.int32)
+                words = word_hashes(texts)
+                ends = np.cumsum([0, *map(len, words)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate(labelled)))],
-                    names=["doc_id", "shingles"],
+                    [batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate(words)))],
+                    names=["doc_id", "text_words"],
                 )
 
-    return documents.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
+    return documents.mapInArrow(split, "doc_id bigint, text_words array<bigint>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -170,14 +219,11 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = batch.column(2), batch.column(3)
-            good = [
-                ordered_overlap(x.values.to_numpy().view(np.uint64), y.values.to_numpy().view(np.uint64)) > 0
-                for x, y in zip(left, right)
-            ]
+            good = [similar(x.values.to_numpy().view(np.uint64), y.values.to_numpy().view(np.uint64)) for x, y in zip(left, right)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    own, other = (texts.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
-    joined = pairs.join(own, "a").join(other, "b").select("a", "b", "a_shingles", "b_shingles")
+    own, other = (texts.select(F.col("doc_id").alias(c), F.col("text_words").alias(f"{c}_words")) for c in "ab")
+    joined = pairs.join(own, "a").join(other, "b").select("a", "b", "a_words", "b_words")
     return joined.mapInArrow(align, "a bigint, b bigint")
 
 
@@ -190,19 +236,20 @@ def _similar_in_buckets(members: DataFrame) -> DataFrame:
     """
 
     def compare(rows: pa.Table) -> list[tuple[int, int]]:
-        ids, n, common, part = (rows[c].to_numpy() for c in ("doc_id", "n", "common", "part"))
+        ids, n, part = (rows[c].to_numpy() for c in ("doc_id", "n", "part"))
         sketch = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
-        texts = [x.values.to_numpy().view(np.uint64) for x in rows["shingles"]]
+        texts = [x.values.to_numpy().view(np.uint64) for x in rows["text_words"]]
+        kinds = np.stack([np.bincount((t % np.uint64(WORD_KINDS)).astype(np.int64), minlength=WORD_KINDS) for t in texts])
         own, same, i = rows["is_low"].to_numpy(), rows["low"][0] == rows["high"][0], rows["i"][0].as_py()
         others = np.flatnonzero(own if same else ~own)
         found = []
         for x in np.flatnonzero(own):
             y = others[others > x] if same else others
-            need = SIMILARITY / (1 + SIMILARITY) * (n[x] + n[y]) - 1e-6
-            y = y[(part[y] != part[x]) & (np.minimum(common[x], common[y]) >= need)]
+            y = y[part[y] != part[x]]
+            y = y[np.minimum(kinds[x], kinds[y]).sum(axis=1) >= least_common(n[x], n[y])]
             # Each pair once: in the first bucket that both are in.
             y = y[(sketch[y] == sketch[x]).argmax(axis=1) == i]
-            found += [(int(ids[x]), int(ids[k])) for k in y if ordered_overlap(texts[x], texts[k])]
+            found += [(int(ids[x]), int(ids[k])) for k in y if similar(texts[x], texts[k])]
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +273,7 @@ def _similar_in_buckets(members: DataFrame) -> DataFrame:
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
     return (
         dealt.select("i", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     (F.col("own") <= F.col("other")).alias("is_low"), "doc_id", "n", "common", "part", "sketch", "shingles")
+                     (F.col("own") <= F.col("other")).alias("is_low"), "doc_id", "n", "part", "sketch", "text_words")
         .repartition(*group).sortWithinPartitions(*group).mapInArrow(run, "a bigint, b bigint")
     )
 
@@ -248,19 +295,8 @@ def near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
     buckets = stored(rows.join(stored(shared, f"{folder}/shared"), ["i", "key"]), f"{folder}/buckets")
 
     candidates = stored(buckets.groupBy("doc_id").agg(F.sum("members").alias("company"), F.first("n").alias("n")), f"{folder}/candidates")
-    shingled = stored(_shingled(texts.join(candidates.select("doc_id"), "doc_id", "left_semi")), f"{folder}/shingles")
-    # Shingles that no other candidate has, by the one that has them.
-    alone = (
-        shingled.select("doc_id", F.explode("shingles").alias("s")).groupBy("s")
-        .agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("doc_id"))
-        .filter("holders = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
-    )
-    possible = stored(
-        candidates.join(alone, "doc_id", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
-        .filter(F.col("common") >= SIMILARITY * F.col("n") - 1e-6).select("doc_id", "company", "n", "common"),
-        f"{folder}/possible",
-    )
-    members = stored(buckets.select("i", "key", "doc_id").join(possible, "doc_id"), f"{folder}/members")
+    worded = stored(_worded(texts.join(candidates.select("doc_id"), "doc_id", "left_semi")), f"{folder}/words")
+    members = stored(buckets.select("i", "key", "doc_id").join(candidates, "doc_id"), f"{folder}/members")
 
     leaders = members.groupBy("i", "key").agg(
         F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("a"), F.count(F.lit(1)).alias("members")
@@ -269,7 +305,7 @@ def near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
         members.join(stored(leaders, f"{folder}/leaders"), ["i", "key"])
         .filter("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     )
-    first_links = stored(_similar(to_leader, shingled), f"{folder}/first_links")
+    first_links = stored(_similar(to_leader, worded), f"{folder}/first_links")
     first = components(first_links, f"{folder}/first_components")
 
     # What is left: pairs of one bucket in different components.
@@ -278,7 +314,7 @@ def near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
         F.min("part").alias("least"), F.max("part").alias("most"), F.ceil(F.count(F.lit(1)) / TILE_TEXTS).alias("tiles")
     ).filter("least < most")
     open_ = labelled.join(stored(split.select("i", "key", "tiles"), f"{folder}/split"), ["i", "key"])
-    open_ = open_.join(shingled, "doc_id").join(classes.select("doc_id", "sketch"), "doc_id")
+    open_ = open_.join(worded, "doc_id").join(classes.select("doc_id", "sketch"), "doc_id")
     links = first_links.union(stored(_similar_in_buckets(open_), f"{folder}/more_links").distinct())
     parts = components(links, f"{folder}/components").withColumnRenamed("id", "first_id")
 

@@ -37,29 +37,39 @@ GROUP_PIECES = 200_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def pieces(documents: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The pieces of each document: doc_id, piece, start, length, ids_crc32."""
+def pieces(documents: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+    """The pieces of each document: doc_id, piece, start, length, ids_crc32.
+
+    ``with_ids`` adds the token ids themselves and a number of each piece.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_file)
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
             keys = batch.column(0).to_pylist()
             for first, texts in text_slices(batch.column(1)):
                 counts, ids = encoder.encode(texts)
-                rows, at = [], 0
+                rows, parts, at = [], [], 0
                 for key, n in zip(keys[first : first + len(texts)], counts.tolist()):
                     own = np.append(ids[at : at + n], END_ID).astype("<u4")
                     at += n
                     for k, start in enumerate(range(0, n + 1, size)):
                         part = own[start : start + size]
                         rows.append((key, k, start, len(part), zlib.crc32(part.tobytes())))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+                        if with_ids:
+                            parts.append(part)
+                columns = dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), map(pa.array, zip(*rows))))
+                columns["doc_id"], columns["piece"] = columns["doc_id"].cast(pa.int64()), columns["piece"].cast(pa.int32())
+                if with_ids:
+                    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+                    columns["ids"] = pa.ListArray.from_arrays(ends, np.concatenate(parts).astype(np.int32))
+                    columns["number"] = pa.array(number + np.arange(len(rows)))
+                    number += len(rows)
+                yield pa.RecordBatch.from_pydict(columns)
 
     ship_package(documents.sparkSession)
-    return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return documents.select("doc_id", "text").mapInArrow(cut, PIECES + ", ids array<int>, number bigint" * with_ids)
 
 
 def pack_lengths(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +130,7 @@ def pack(rows: DataFrame, folder: str, size: int = SEQUENCE_TOKENS, group: int =
     """``pieces`` with sequence_id and offset added.
 
     ``folder`` receives the table of pieces. Sequence ids are unique but not
-    consecutive.
+    consecutive. Ids take no part in packing; they are joined to their places afterwards.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +144,12 @@ def pack(rows: DataFrame, folder: str, size: int = SEQUENCE_TOKENS, group: int =
 
     kept = stored(rows, f"{folder}/pieces")
     groups = max(1, -(-kept.count() // group))
-    return kept.repartition(groups).mapInArrow(fill, f"{PIECES}, sequence_id bigint, offset bigint")
+    slim = kept.drop("ids")
+    numbered = ", number bigint" * ("number" in kept.columns)
+    placed = slim.repartition(groups).mapInArrow(fill, f"{PIECES}{numbered}, sequence_id bigint, offset bigint")
+    if not numbered:
+        return placed
+    return stored(placed, f"{folder}/placed").join(kept.select("number", "ids"), "number").drop("number")
 
 
 def packed_documents(documents: DataFrame, folder: str, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -147,6 +162,15 @@ def packed_documents(documents: DataFrame, folder: str, tokenizer_file: str, siz
     return pack(pieces(documents, tokenizer_file, size), folder, size)
 
 
+def training_sequences(documents: DataFrame, folder: str, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``packed_documents`` with the token ids of every piece, sequence by sequence.
+
+    The pieces of a sequence stand together and by offset, so their ids in a row are the sequence.
+    """
+    placed = pack(pieces(documents, tokenizer_file, size, with_ids=True), folder, size)
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+
+
 def run_packed_documents(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
     """All documents of a folder packed into sequences of 4096 tokens."""
     documents = read_table(spark, tables, "documents")

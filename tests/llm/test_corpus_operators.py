@@ -268,37 +268,69 @@ def test_two_smaller_pieces_replace_one():
     assert max(np.bincount(sequence, [6, 3, 2, 2])) == 10
 
 
-def test_near_duplicates_equal_exact_components(spark, folder):
+def common_words(a: list[str], b: list[str]) -> int:
+    """Length of the longest common subsequence, by the textbook table."""
+    above = [0] * (len(b) + 1)
+    for x in a:
+        row = [0]
+        for k, y in enumerate(b):
+            row.append(above[k] + 1 if x == y else max(row[k], above[k + 1]))
+        above = row
+    return above[-1]
+
+
+def edited_texts() -> list[str | None]:
+    """Copies with ever more scattered edits, moved or missing passages, and unrelated texts."""
     rng = random.Random(7)
-    base = prose(9, 150).split(" ")
-    texts = [None, "", "", "too short", "too short"]
-    for _ in range(60):  # copies of one text with ever more edits
+    base = prose(9, 120).split(" ")
+    texts = [None, "", "", "too short", "too short", " ".join(base)]
+    for _ in range(45):
         copy = list(base)
-        for _ in range(rng.randint(0, 9)):
+        for _ in range(rng.randint(0, 20)):
             copy[rng.randrange(len(copy))] = "".join(rng.choices("xyz", k=6))
+        if rng.random() < 0.2:
+            at, size = rng.randrange(60), rng.randint(5, 30)
+            passage, copy = copy[at : at + size], copy[:at] + copy[at + size :]
+            copy += passage if rng.random() < 0.5 else []
         texts.append(" ".join(copy))
-    texts += [prose(i, 80) for i in range(200, 230)]
-    sets = []
-    for t in texts:
-        w = (t or "").split()
-        seen: Counter = Counter()
-        own = set()
-        for k in range(max(len(w) - 4, 1) if w else 0):
-            s = tuple(w[k : k + 5])
-            own.add((s, seen[s]))
-            seen[s] += 1
-        sets.append(own)
+    return texts + [prose(i, 80) for i in range(200, 220)]
+
+
+def test_near_duplicates_equal_exact_components(spark, folder):
+    texts = edited_texts()
+    words = [(t or "").split() for t in texts]
+    near = {(i, i) for i in range(len(texts))}
+    for i, a in enumerate(words):
+        for j, b in enumerate(words[:i]):
+            common = common_words(a, b) if a and b else 0
+            if texts[i] is not None and texts[i] == texts[j] or common and common >= 0.8 * (len(a) + len(b) - common):
+                near |= {(i, j), (j, i)}
+    assert len(near) > 500
     label = list(range(len(texts)))
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if texts[i] is not None and texts[i] == texts[j] or a and b and len(a & b) >= 0.8 * len(a | b):
-                    label[i] = min(label[i], label[j])
+        for i, j in near:
+            label[i] = min(label[i], label[j])
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs, folder).collect()}
     assert [got[i] for i in range(len(texts))] == label
 
 
+def test_aligned_words_find_nearly_all_similar_pairs():
+    texts = [t for t in edited_texts() if t]
+    hashes = near_duplicates.word_hashes(pa.array(texts))
+    found = wanted = agree = 0
+    for i, a in enumerate(texts):
+        for j in range(i):
+            common = common_words(a.split(), texts[j].split())
+            near = common >= 0.8 * (len(a.split()) + len(texts[j].split()) - common)
+            got = near_duplicates.similar(hashes[i], hashes[j])
+            assert near or not got
+            wanted, found = wanted + near, found + got
+            one, other = (near_duplicates.sketches(near_duplicates.shingles(hashes[k], near_duplicates.SKETCH_WORDS)) for k in (i, j))
+            agree += near and bool((one == other).any())
+    assert wanted > 200 and found >= 0.99 * wanted and agree >= 0.95 * wanted
+
+
 def test_embedding_links_equal_all_products(spark, folder):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 24))
@@ -364,3 +396,61 @@ def test_every_operator_runs_on_odd_and_empty_tables(spark, name, odd_tables, tm
     assert [df.count() for df in per_document] == [n] * len(per_document)
     assert packing.packed_documents(docs, folder(), file).count() >= n
     assert embeddings.linked_vectors(vectors, folder()).count() == vectors.count()
+
+
+def test_disclosing_terms_equal_brute_force(spark, folder):
+    rng = random.Random(11)
+    people = [(f"user{k}@mail.example", f"Secretname{k}") for k in range(6)]
+    texts = []
+    for i in range(120):
+        mail, name = people[i % 6]
+        words = prose(500 + i, 40).split(" ")
+        if i % 3 == 0:
+            words.insert(rng.randrange(40), mail.upper() if i % 2 else mail)
+            words.insert(rng.randrange(40), name)
+        elif rng.random() < 0.1:
+            words.insert(3, people[3][1])
+        texts.append(" ".join(words))
+    n, term, mail = len(texts), re.compile(r"[^\W_]{3,}"), re.compile(r"[a-z0-9]+@mail\.example")
+    held = [set(term.findall(t.lower())) for t in texts]
+    values = [set(mail.findall(t.lower())) for t in texts]
+    want = set()
+    for v in set().union(*values):
+        with_value = [i for i in range(n) if v in values[i]]
+        for t in set().union(*(held[i] for i in with_value)) if len(with_value) >= 3 else ():
+            together = sum(t in held[i] for i in with_value)
+            with_term = sum(t in h for h in held)
+            if together >= 3 and math.log(together * n / len(with_value) / with_term) / math.log(n / len(with_value)) >= 0.9:
+                want.add(t)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = docs.withColumn("spans", disclosure.value_spans(docs.text))
+    got = {r.term for r in disclosure.disclosing_terms(found, folder, 0.9, 3).select("term").distinct().collect()}
+    assert got == want and any(t.startswith("secretname") for t in want)
+
+
+def test_personal_data_in_very_long_texts(spark, folder):
+    numbers = " x ".join(map(str, range(10, 50_000)))
+    addresses = " ".join(f"10.0.{i // 250}.{i % 250} seen" for i in range(1_500))
+    cards = ", ".join(["4111 1111 1111 1111"] * 1_500)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([numbers, *[addresses] * 4, cards])], "doc_id bigint, text string")
+    docs.write.parquet(f"{folder}/docs")
+    docs = spark.read.parquet(f"{folder}/docs")
+    got = {r.doc_id: (r.n_ip, r.n_card) for r in disclosure.personal_data(docs, f"{folder}/a").collect()}
+    assert got == {0: (0, 0), **dict.fromkeys(range(1, 5), (1500, 0)), 5: (0, 1500)}
+    clean = {r.doc_id: r.text for r in disclosure.sanitised_documents(docs, f"{folder}/b").collect()}
+    assert clean[0] == numbers and clean[5] == ", ".join(["[CARD]"] * 1_500)
+    assert clean[1].startswith("[IP] ") and "10.0" not in clean[1]
+
+
+def test_training_sequences_hold_the_tokenizers_ids(spark, docs, coded, folder):
+    got = packing.training_sequences(docs, folder, default_tokenizer_file()).collect()
+    pieces, sequences = {}, {}
+    for r in got:
+        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
+        pieces.setdefault(r.doc_id, {})[r.start] = r.ids
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    whole = {i: [x for _, part in sorted(p.items()) for x in part] for i, p in pieces.items()}
+    assert whole == {i: ids.tolist() for i, ids in coded.items()}
+    for own in sequences.values():
+        ends = np.cumsum([0, *[n for _, n in sorted(own)]])
+        assert [o for o, _ in sorted(own)] == ends[:-1].tolist() and ends[-1] <= packing.SEQUENCE_TOKENS

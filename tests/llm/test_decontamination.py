@@ -13,6 +13,7 @@ from logtally.llm import decontamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+UPPER = {small: capital for capital, small in LOWER.items()}
 
 
 def words(text: str | None) -> list[str]:
@@ -45,7 +46,7 @@ def texts() -> tuple[list[tuple], list[tuple]]:
     items = [prose(40) for _ in range(12)]
     benchmark = [*enumerate(items), (3, items[3]), (50, items[0] + " " + items[1]), (51, "Three short words"), (52, "..."), (53, None), (None, prose(20))]
     documents = [
-        (0, prose(30) + ", " + items[2].upper() + "! " + prose(30)), (1, items[0].replace(" ", "\n-- ")), (2, None), (3, ""), (4, "?!"),
+        (0, prose(30) + ", " + items[2].translate(UPPER) + "! " + prose(30)), (1, items[0].replace(" ", "\n-- ")), (2, None), (3, ""), (4, "?!"),
         (5, "three. SHORT words and three short"), (6, items[4] + items[5]), (7, prose(20_000) + " " + items[6] + " " + prose(20_000)),
         (8, " ".join(items[7].split()[:9])), (9, " ".join(items[7].split()[5:15])), (9, prose(50)), (None, items[8]), (10, "x" * 200_000 + " " + items[9]),
         *[(100 + i, prose(100)) for i in range(50)],
