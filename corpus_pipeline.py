@@ -37,8 +37,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pieces of documents packed into sequences of 4096 tokens."""
-    return packing.packed_documents(docs, new_run_dir(spark, "packing"), default_tokenizer_file())
+    """Training sequences of 4096 tokens: each piece of a document with its ids and place."""
+    return packing.training_sequences(docs, new_run_dir(spark, "packing"), default_tokenizer_file())
 
 
 STAGES = [
