@@ -14,8 +14,8 @@ common subsequence of the few words there.
 Large groups of copies never become all their pairs:
 
 * texts of equal words are one class, compared once;
-* in every bucket the members are first compared with one leader, the member with the
-  most company over all its buckets, so that most of a group is linked by one pair each;
+* a text is first compared with one leader, the text with the most company of all in its
+  buckets, so that most of a group is linked by one pair each;
 * only then are the pairs compared that are still in different components, and only
   those whose numbers of each word allow the similarity.
 """
@@ -299,11 +299,12 @@ def near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
     members = stored(buckets.select("i", "key", "doc_id").join(candidates, "doc_id"), f"{folder}/members")
 
     leaders = members.groupBy("i", "key").agg(
-        F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("a"), F.count(F.lit(1)).alias("members")
+        F.max(F.struct("company", (-F.col("doc_id")).alias("a"))).alias("leader"), F.count(F.lit(1)).alias("members")
     ).filter("members > 1")
+    # Of the leaders of all its buckets, a text is compared with the one of most company.
     to_leader = (
-        members.join(stored(leaders, f"{folder}/leaders"), ["i", "key"])
-        .filter("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+        members.join(stored(leaders.select("i", "key", "leader"), f"{folder}/leaders"), ["i", "key"])
+        .groupBy(F.col("doc_id").alias("b")).agg((-F.max("leader")["a"]).alias("a")).filter("a != b").select("a", "b")
     )
     first_links = stored(_similar(to_leader, worded), f"{folder}/first_links")
     first = components(first_links, f"{folder}/first_components")
