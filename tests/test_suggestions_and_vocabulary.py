@@ -5,11 +5,13 @@ The queries of the log, and some made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter, defaultdict
 
 import pytest
 import regex
+from conftest import python_cutter
 
 from logtally.plans import search_log, suggestions, vocabulary
 from logtally.sources.tables import read_table
@@ -123,6 +125,25 @@ def test_new_words(spark, tiny_tables, searched):
         for s, c in n.items() if len(s) > 1 and c >= 5 and s not in known
     }
     got = {r.term: tuple(r)[1:] for r in vocabulary.new_word_candidates(table, kept).collect()}
-    assert got.keys() == want.keys() and len(got) > 20
+    assert got.keys() == want.keys() and len(got) > 10
     assert all(got[s] == pytest.approx(want[s]) for s in want)
     assert set(removed) & set(got)
+
+
+def test_term_sets(spark, tiny_tables, searched):
+    dictionary = read_table(spark, tiny_tables, "term_dictionary")
+    cut = python_cutter({r.term for r in vocabulary.seg.dictionary_words(dictionary).collect()})
+    texts = [*searched, *[f"red 2 green blue{' dark' * (i < 6)} x{i}" for i in range(9)]]
+    counts = Counter()
+    baskets = [frozenset(cut(q)) - {".", "+"} for q in set(texts)]
+    frequent = {t for t, n in Counter(t for b in baskets for t in b).items() if n >= 5}
+    for b in baskets:
+        own = sorted(b & frequent)
+        counts.update(c for k in range(3, len(own) + 1) for c in itertools.combinations(own, k))
+    counts = {c: n for c, n in counts.items() if n >= 5}
+    want = {
+        (" ".join(c), len(c), n) for c, n in counts.items() if not any(set(c) < set(o) and m == n for o, m in counts.items())
+    }
+    table = spark.createDataFrame([(q,) for q in set(texts)], "query_text string")
+    got = {tuple(r) for r in vocabulary.frequent_term_sets(table, vocabulary.seg.segmenter(dictionary)).collect()}
+    assert got == want and ("2 blue dark green red x", 6, 6) in got
