@@ -29,6 +29,7 @@ REASON_BLANK = "blank"
 REASON_FEW_FIELDS = "too_few_fields"
 REASON_BAD_TIME = "bad_time"
 REASON_BAD_RANK = "bad_rank"
+REASONS = [REASON_BLANK, REASON_FEW_FIELDS, REASON_BAD_TIME, REASON_BAD_RANK]
 
 CLICK_COLUMNS = [
     "log_file",

@@ -208,3 +208,9 @@ def test_id_gaps_between_blocks_of_every_level(spark):
     expected = [(a + 1, b - 1, b - a - 1) for a, b in zip(ids, ids[1:]) if b - a > 1]
     assert sorted(tuple(r) for r in students.id_gaps(df.union(df)).collect()) == expected
     assert students.id_gaps(df.limit(0)).count() == 0
+
+
+def test_fold_by_key_gives_zero_for_keys_without_values(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", None)], "k string, v int")
+    got = agg.fold_by_key(df, ["k"], F.sum("v"), 0, "total").collect()
+    assert sorted(map(tuple, got)) == [("a", 3), ("b", 0)]
