@@ -1,4 +1,4 @@
-"""Hours in which clearly more users than usual searched for a term.
+"""Bursts: hours in which clearly more users than usual searched for a term, and the busiest minute of a user.
 
 Every hour of a term is calm or raised. A raised hour expects twice the usual share of the
 hour's users to search for the term, and every change from calm to raised has a price, so
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.deploy import ship_package
-from logtally.plans.log_reports import click_seconds
-from logtally.plans.search_log import counted_terms, load, valid_clicks
+from logtally.plans.log_reports import click_seconds, clicks_of
+from logtally.plans.search_log import PARSED_LOG_CTE, counted_terms, load, valid_clicks
 
 TOLERANCE = 1e-9
 
@@ -102,7 +102,44 @@ def term_bursts(clicks: DataFrame, pattern: str) -> DataFrame:
     return per_term.mapInArrow(find, BURSTS)
 
 
+def user_click_bursts(clicks: DataFrame, span: int = 60) -> DataFrame:
+    """The most clicks of each user within ``span`` seconds, to tell robots from people.
+
+    user_id, clicks, peak_clicks and peak_start, the earliest start of so busy a span. Clicks of
+    files whose path names no day have no time and are left out.
+
+    A user's seconds are split into stretches of an hour, which also see the first seconds
+    of the next one, so a robot with a large share of the log is spread over many tasks.
+    """
+    stretch_seconds = max(3600, span)
+    seconds = clicks.select("user_id", click_seconds(clicks).alias("t")).where("t IS NOT NULL").groupBy("user_id", "t").agg(F.count(F.lit(1)).alias("n"))
+    own = F.floor(F.col("t") / stretch_seconds)
+    seen_by = F.when(F.pmod("t", F.lit(stretch_seconds)) < span - 1, F.array(own, own - 1)).otherwise(F.array(own))
+    ahead = Window.partitionBy("user_id", "stretch").orderBy("t").rangeBetween(0, span - 1)
+    spans = seconds.withColumn("stretch", F.explode(seen_by)).withColumn("in_span", F.sum("n").over(ahead)).where(F.col("stretch") == own)
+    best = F.max(F.struct("in_span", (-F.col("t")).alias("earlier")))
+    return spans.groupBy("user_id").agg(F.sum("n").alias("clicks"), best.alias("best")).select(
+        "user_id", "clicks", F.col("best.in_span").alias("peak_clicks"), F.timestamp_seconds(-F.col("best.earlier")).alias("peak_start")
+    )
+
+
 def run_term_bursts(spark: SparkSession, tables: str) -> DataFrame:
     """Bursts of all terms in the log of a folder."""
     raw, pattern = load(spark, tables)
     return term_bursts(valid_clicks(raw), pattern)
+
+
+def run_user_click_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """The busiest minute of every user in the log of a folder."""
+    return user_click_bursts(clicks_of(spark, tables))
+
+
+USER_CLICK_BURSTS_SQL = PARSED_LOG_CTE + """
+, timed AS (
+    SELECT user_id, epoch(log_day + CAST(query_time AS TIME)) AS t FROM clicks
+), spans AS (
+    SELECT user_id, t, count(*) OVER (PARTITION BY user_id ORDER BY t RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS n FROM timed
+)
+SELECT user_id, count(*) AS clicks, max(n) AS peak_clicks, make_timestamp(CAST(1000000 * arg_max(t, (n, -t)) AS BIGINT)) AS peak_start
+FROM spans GROUP BY user_id
+"""

@@ -17,6 +17,7 @@ from logtally.sources.tables import read_table
 @pytest.mark.parametrize("folder", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize(("job", "sql"), [
     (audience.run_user_retention, audience.USER_RETENTION_SQL), (audience.run_first_click_latency, audience.FIRST_CLICK_LATENCY_SQL),
+    (bursts.run_user_click_bursts, bursts.USER_CLICK_BURSTS_SQL),
 ])
 def test_equals_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
@@ -90,3 +91,12 @@ def test_bursts_of_the_log(spark, small_tables):
     got = {(r.term, r.h): tuple(r)[2:] for r in rows}
     assert got.keys() == want.keys() and want
     assert all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_busiest_minute_across_hours(spark):
+    # Made-up clicks of one user around midnight and of one with repeated lines.
+    times = ["2026-11-01 23:59:30", "2026-11-01 23:59:58", "2026-11-02 00:00:29", "2026-11-02 00:00:30", "2026-11-02 00:00:31", "2026-11-02 07:00:00"]
+    rows = [("a", *t.split()) for t in times] + [("b", "2026-11-01", "10:00:00")] * 3
+    clicks = spark.createDataFrame(rows, "user_id string, day string, query_time string").selectExpr("user_id", "date(day) log_day", "query_time")
+    got = {r.user_id: tuple(r)[1:] for r in bursts.user_click_bursts(clicks).selectExpr("user_id", "clicks", "peak_clicks", "string(peak_start) s").collect()}
+    assert got == {"a": (6, 4, "2026-11-01 23:59:58"), "b": (3, 3, "2026-11-01 10:00:00")}
