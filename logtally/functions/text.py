@@ -44,7 +44,7 @@ def split_on_space(c: Column | str) -> Column:
     gives ``[]``, as splitting a Java string does.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, r" +\z", "")
+    stripped = F.rtrim(c)
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
