@@ -2,7 +2,8 @@
 
 The counts of every refresh are stored, and the reports are added up from all stored counts,
 so a log file is read once, however long the log gets. One pass over the new files counts their
-terms, (user, term) pairs, minutes and rejected lines, and notes which files they were.
+terms, (user, term) pairs, minutes and rejected lines, and notes which files they were. Only keys
+that can reach the reports are added up; nearly all (user, term) pairs are too rare for that.
 
 Each refresh writes new folders for its counts and its reports, and counts once both are complete.
 One that stopped halfway is never read, and its files are taken again by the next refresh.
@@ -11,6 +12,8 @@ One that stopped halfway is never read, and its files are taken again by the nex
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +71,22 @@ class ReportStore:
             return self.spark.createDataFrame([], COUNTS_SCHEMA)
         return self.spark.read.schema(COUNTS_SCHEMA).parquet(*[f"{self.folder}/counts/{run}" for run in runs])
 
+    def contenders(self, runs: list[str], k: int) -> DataFrame:
+        """Keys that can rank among the first ``k`` after the last of ``runs``, some of them repeatedly.
+
+        Totals only grow. So a key needs at least the total that had rank ``k`` one refresh before,
+        and in one of the runs at least that total divided by their number.
+        """
+        before = self.spark.read.schema(REPORTS_SCHEMA).parquet(f"{self.folder}/reports/{runs[-2]}")
+        least = {r.report: r.n for r in before.where(F.col("rank") == k).collect()}
+        enough = [(F.col("report") == report) & (F.col("n") >= -(-least.get(report, 0) // len(runs))) for report in REPORTS]
+        return self.counts(runs).where(functools.reduce(operator.or_, enough)).select(*KEY)
+
+    def _write_reports(self, counts: DataFrame, run: str, run_date: dt.date, k: int) -> None:
+        totals = counts.groupBy(*KEY).agg(F.sum("n").alias("n"))
+        ranked = top_k_per_group(totals, k, ["report"], [F.col("n").desc(), *KEY[1:]])
+        ranked.withColumn("run_date", F.lit(run_date)).coalesce(1).write.mode("error").parquet(f"{self.folder}/reports/{run}")
+
     def refresh(self, raw: DataFrame, pattern: str, run_date: dt.date, k: int = 10) -> None:
         """Take in the log files of ``raw`` that no earlier refresh has seen, and write the reports.
 
@@ -83,10 +102,18 @@ class ReportStore:
         # Refreshes that stopped halfway keep their numbers.
         number = len(child_folders(self.spark, f"{self.folder}/counts")) + 1
         run = f"{number:06d}_{run_date}"
-        report_counts(layout.spread(raw), pattern).write.mode("error").parquet(f"{self.folder}/counts/{run}")
-        totals = self.counts([*runs, run]).where(F.col("report").isin(REPORTS)).groupBy(*KEY).agg(F.sum("n").alias("n"))
-        ranked = top_k_per_group(totals, k, ["report"], [F.col("n").desc(), *KEY[1:]])
-        ranked.withColumn("run_date", F.lit(run_date)).coalesce(1).write.mode("error").parquet(f"{self.folder}/reports/{run}")
+        # In this order readers skip the pages of other reports and of small counts.
+        new = report_counts(layout.spread(raw), pattern).sortWithinPartitions("report", F.col("n").desc())
+        new.write.mode("error").parquet(f"{self.folder}/counts/{run}")
+        counts = self.counts([*runs, run]).where(F.col("report").isin(REPORTS))
+        if not runs:
+            self._write_reports(counts, run, run_date, k)
+            return
+        with layout.cached(self.contenders([*runs, run], k).toDF(*[f"_{c}" for c in KEY])) as keys:
+            # Once they are counted, Spark knows their size, and the other counts need no shuffle to meet a few keys.
+            keys.count()
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY]
+            self._write_reports(counts.join(keys, same, "left_semi"), run, run_date, k)
 
     def history(self) -> DataFrame:
         """The reports as they stood at the end of each date with a refresh.

@@ -63,3 +63,17 @@ def test_files_without_valid_lines_repeat_the_reports(spark, tiny_tables):
     store.refresh(broken, seg.segment_pattern([]), dt.date(2026, 12, 2))
     first, second = (normalized(store.history().where(F.col("run_date") == f"2026-12-0{d}").select(*COLUMNS).collect()) for d in (1, 2))
     assert first == second and first
+
+
+def test_only_keys_that_can_rank_are_added_up(spark):
+    store = daily_reports.ReportStore(spark, tempfile.mkdtemp(prefix="run-") + "/store")
+    pattern = seg.segment_pattern([])
+    # Made-up searches: "slow" never leads on a day and wins in the end.
+    for day, terms in enumerate([{"fast": 9, "slow": 5, "rare": 1}, {"slow": 5, "other": 6, "rare": 1}, {"slow": 5, "rare": 1}], 1):
+        lines = [f"10:00:00\tu{i}\t[{t}]\t1 1\texample.com" for t, n in terms.items() for i in range(n)]
+        raw = spark.createDataFrame([(f"querylog/2026-12-0{day}/a.log", i, line) for i, line in enumerate(lines)], "log_file string, line_no long, line string")
+        store.refresh(raw, pattern, dt.date(2026, 12, day), k=1)
+    won = store.history().where("report = 'terms'").orderBy("run_date").select("term", "n").collect()
+    assert [tuple(r) for r in won] == [("fast", 9), ("slow", 10), ("slow", 15)]
+    keys = {r.term for r in store.contenders(store.runs(), 1).where("report = 'terms'").collect()}
+    assert keys == {"fast", "slow", "other"}
