@@ -147,3 +147,13 @@ def test_term_sets(spark, tiny_tables, searched):
     table = spark.createDataFrame([(q,) for q in set(texts)], "query_text string")
     got = {tuple(r) for r in vocabulary.frequent_term_sets(table, vocabulary.seg.segmenter(dictionary)).collect()}
     assert got == want and ("2 blue dark green red x", 6, 6) in got
+
+
+def test_more_queries_are_dealt_to_more_tasks(spark, monkeypatch):
+    parts = []
+    fit = vocabulary.FPGrowth.fit
+    monkeypatch.setattr(vocabulary.FPGrowth, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    monkeypatch.setattr(vocabulary, "QUERIES_PER_TASK", 2, raising=False)
+    table = spark.createDataFrame([(f"red green blue {i}",) for i in range(60)], "query_text string").coalesce(1)
+    got = vocabulary.frequent_term_sets(table, vocabulary.seg.segment_pattern([])).collect()
+    assert [tuple(r) for r in got] == [("blue green red", 3, 60)] and parts == [30]
